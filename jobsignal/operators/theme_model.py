@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.numeric import round_half_even
 from ..functions.text import normalise
 from ..functions.themes import OTHER_THEME, SeedKeywords, seed_theme
 from .skills import skill_frequency
@@ -60,6 +61,8 @@ def skill_theme_training_set(tokens: DataFrame, seeds: SeedKeywords, top_n: int
     labelled = freq.select("skill", "skill_count", seed_theme(F.col("skill"), seeds).alias("seed_theme")).filter(
         F.col("seed_theme") != OTHER_THEME
     )
+    # At most top_n rows; kept so the count below and every fitting pass read it once.
+    labelled = labelled.persist()
     n = labelled.count()
     if n < min_labeled:
         raise TooFewLabels(f"only {n} seed-labelled skills among the top {top_n}; at least {min_labeled} are needed")
@@ -81,7 +84,7 @@ class ThemeModel:
         best = F.array_max(probs)
         names = F.array(*[F.lit(t) for t in self.themes])
         idx = F.array_position(probs, best).cast("int")
-        out = scored.withColumn("ml_theme", F.element_at(names, idx)).withColumn("ml_confidence", F.bround(best, 4))
+        out = scored.withColumn("ml_theme", F.element_at(names, idx)).withColumn("ml_confidence", round_half_even(best, 4))
         return out.drop("_grams", "_tf", "_tfidf", "_features", "rawPrediction", "probability", "prediction")
 
 

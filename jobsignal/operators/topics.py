@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.numeric import round_half_even
 from ..functions.themes import OTHER_THEME, SeedKeywords, seed_theme
 from ..functions.text import is_na_text
 from .skills import cell_tokens
@@ -126,7 +127,7 @@ def score_topics(clean: DataFrame, min_volume: int = MIN_VOLUME) -> DataFrame:
         .withColumn("salary_score", _minmax("salary_proxy"))
         .withColumn("breadth_score", sum((_minmax(c) * w for c, w in BREADTH_WEIGHTS.items()), F.lit(0.0)))
     )
-    score = F.bround(sum((F.col(c) * w for c, w in SCORE_WEIGHTS.items()), F.lit(0.0)), 1)
+    score = round_half_even(sum((F.col(c) * w for c, w in SCORE_WEIGHTS.items()), F.lit(0.0)), 1)
     labelled = scored.withColumn("course_opportunity_score", score).withColumn(
         "opportunity_label", opportunity_label(F.col("course_opportunity_score"))
     )
@@ -186,7 +187,7 @@ def role_skill_mentions(linked_skills: DataFrame, first_links: DataFrame) -> Dat
 def _theme_shares(themed: DataFrame) -> DataFrame:
     per_theme = themed.groupBy("job_role", "skill_theme").agg(F.sum("mentions").cast("bigint").alias("skill_mentions"))
     total = F.sum("skill_mentions").over(Window.partitionBy("job_role"))
-    return per_theme.withColumn("share", F.bround(F.col("skill_mentions") / total, 4)).select(
+    return per_theme.withColumn("share", round_half_even(F.col("skill_mentions") / total, 4)).select(
         "job_role", "skill_theme", "skill_mentions", "share"
     )
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.numeric import round_half_even
+
 FORECAST_WEEKS = 8
 MIN_WEEKS = 4
 R2_THRESHOLD = 0.30
@@ -34,22 +36,36 @@ def weekly_role_counts(clean: DataFrame) -> DataFrame:
 def trend_fit(weekly: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFrame:
     """Unrounded least-squares fit per role with its sufficiency flag.
 
-    Columns: job_role, slope, intercept, r2 (clipped to [0, 1], 0 for a flat series), x_last,
-    enough (at least 3*min_weeks dated rows and min_weeks weeks).
+    Columns: job_role, slope, intercept, r2 (1 - residual / total sum of squares, clipped to
+    [0, 1], 0 for a flat series), x_last, enough (at least 3*min_weeks dated rows and min_weeks
+    weeks). Sums are taken over centred values, and residuals from the fitted line, all as
+    window aggregates over one partitioning by role, then one aggregation on that partitioning.
     """
+    role = Window.partitionBy("job_role")
     y = F.col("postings").cast("double")
     x = F.col("week_index").cast("double")
-    fit = weekly.groupBy("job_role").agg(
+    centred = weekly.select(
+        "job_role", "postings", "week_index", x.alias("x"), y.alias("y"),
+        (x - F.avg(x).over(role)).alias("dx"), (y - F.avg(y).over(role)).alias("dy"),
+        F.avg(x).over(role).alias("xm"), F.avg(y).over(role).alias("ym"),
+    )
+    # A single-week series has no spread in x: the slope is null and the role is insufficient.
+    slope = F.try_divide(F.sum(F.col("dx") * F.col("dy")).over(role), F.sum(F.col("dx") * F.col("dx")).over(role))
+    fitted = centred.withColumn("slope", slope).withColumn("intercept", F.col("ym") - F.col("slope") * F.col("xm"))
+    resid = F.col("y") - (F.col("slope") * F.col("x") + F.col("intercept"))
+    fit = fitted.groupBy("job_role").agg(
         F.sum("postings").alias("n_rows"),
         F.count(F.lit(1)).alias("n_weeks"),
-        F.regr_slope(y, x).alias("slope"),
-        F.regr_intercept(y, x).alias("intercept"),
-        F.regr_r2(y, x).alias("raw_r2"),
-        F.var_pop(y).alias("var_y"),
+        F.first("slope").alias("slope"),
+        F.first("intercept").alias("intercept"),
+        F.sum(resid * resid).alias("ss_res"),
+        F.sum(F.col("dy") * F.col("dy")).alias("ss_tot"),
         F.max("week_index").alias("x_last"),
     )
-    r2 = F.when(F.col("var_y") == 0, F.lit(0.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("raw_r2"))))
-    enough = (F.col("n_rows") >= 3 * min_weeks) & (F.col("n_weeks") >= min_weeks)
+    r2 = F.when(
+        F.col("ss_tot") > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), 1 - F.try_divide(F.col("ss_res"), F.col("ss_tot"))))
+    ).otherwise(F.lit(0.0))
+    enough = (F.col("n_rows") >= 3 * min_weeks) & (F.col("n_weeks") >= min_weeks) & F.col("slope").isNotNull()
     return fit.select("job_role", "slope", "intercept", r2.alias("r2"), "x_last", enough.alias("enough"))
 
 
@@ -78,9 +94,9 @@ def role_trend_forecast(weekly: DataFrame, forecast_weeks: int = FORECAST_WEEKS,
     none = F.lit(None).cast("double")
     return fit.select(
         "job_role",
-        F.when(ok, F.bround("slope", 3)).otherwise(none).alias("trend_slope"),
-        F.when(ok, F.bround("r2", 3)).otherwise(none).alias("trend_r2"),
-        F.when(ok, F.bround(forecast_sum(forecast_weeks), 1)).otherwise(none).alias(f"forecast_{forecast_weeks}w"),
+        F.when(ok, round_half_even(F.col("slope"), 3)).otherwise(none).alias("trend_slope"),
+        F.when(ok, round_half_even(F.col("r2"), 3)).otherwise(none).alias("trend_r2"),
+        F.when(ok, round_half_even(forecast_sum(forecast_weeks), 1)).otherwise(none).alias(f"forecast_{forecast_weeks}w"),
         F.when(ok, trend_label(F.col("slope"), F.col("r2"))).otherwise(F.lit(INSUFFICIENT)).alias("trend_label"),
     )
 
@@ -91,7 +107,7 @@ def trend_horizons(weekly: DataFrame, horizons: tuple[int, ...] = (4, 8, 12), mi
     none = F.lit(None).cast("double")
     return fit.select(
         "job_role",
-        *[F.when(F.col("enough"), F.bround(forecast_sum(h), 1)).otherwise(none).alias(f"forecast_{h}w") for h in horizons],
+        *[F.when(F.col("enough"), round_half_even(forecast_sum(h), 1)).otherwise(none).alias(f"forecast_{h}w") for h in horizons],
     )
 
 
