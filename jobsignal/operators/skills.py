@@ -46,19 +46,30 @@ def clean_skill_tokens(linked_skills: DataFrame) -> DataFrame:
     )
 
 
+def kept_phrase(raw: Column) -> Column:
+    """The normalised phrase when it is a real skill, else null.
+
+    The phrase is bound once as a lambda variable, so the normalising regex runs once per value
+    even though the noise rule tests it many times.
+    """
+    kept = F.filter(F.array(normalise(raw)), is_kept_token)
+    return F.when(is_na_text(raw), F.lit(None).cast("string")).otherwise(F.get(kept, 0))
+
+
 def posting_skill_lists(linked_skills: DataFrame) -> DataFrame:
     """Per link, its kept cells joined with ',' in byte order; a noisy cell is dropped whole.
 
     A cell is judged as one phrase, the way the published tables were built, so a cell holding a
-    single noise phrase among real skills contributes nothing.
+    single noise phrase among real skills contributes nothing. ``collect_list`` skips the null of a
+    dropped cell; links left without any cell get no row.
     """
-    norm = normalise(F.col("job_skills"))
-    kept = (
-        linked_skills.filter(~is_na_text(F.col("job_skills")))
-        .select("job_link", norm.alias("cell"))
-        .filter(is_kept_token(F.col("cell")))
+    cells = F.array_sort(F.collect_list(kept_phrase(F.col("job_skills"))))
+    return (
+        linked_skills.groupBy("job_link")
+        .agg(cells.alias("cells"))
+        .filter(F.size("cells") > 0)
+        .select("job_link", F.array_join("cells", ",").alias("skills_norm"))
     )
-    return kept.groupBy("job_link").agg(F.array_join(F.array_sort(F.collect_list("cell")), ",").alias("skills_norm"))
 
 
 def posting_skill_lists_token(linked_skills: DataFrame) -> DataFrame:

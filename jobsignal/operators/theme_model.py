@@ -31,8 +31,9 @@ MIN_LABELED = 200
 NGRAM_MIN = 3
 NGRAM_MAX = 5
 MIN_DOC_FREQ = 2
-REG_PARAM = 1e-4
+REG_PARAM = 1e-3
 MAX_ITER = 200
+TOLERANCE = 1e-4
 TRAIN_PARTITIONS = 4
 
 
@@ -108,7 +109,7 @@ def train_theme_model(training_set: DataFrame) -> ThemeModel:
         Normalizer(inputCol="_tfidf", outputCol="_features", p=2.0),
         LogisticRegression(
             featuresCol="_features", labelCol="_label", family="multinomial", regParam=REG_PARAM,
-            maxIter=MAX_ITER, standardization=False,
+            maxIter=MAX_ITER, tol=TOLERANCE, standardization=False,
         ),
     ]
     fitted = Pipeline(stages=stages).fit(data)
