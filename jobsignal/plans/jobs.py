@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import approx, locations, pairs, postings, reports, skills, theme_model, topics, trend
+from ..session import new_run_dir
 from .tables import JobTables
+from .tables_io import CurrentPostings, publish_result
 
 # --- postings feed ------------------------------------------------------------------------
 
@@ -20,8 +22,8 @@ def clean_postings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rejected_postings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw rows the cleaning drops, with the reason (quarantine)."""
-    return postings.rejected_postings(JobTables(spark, base_dir).feeds.postings)
+    """Raw rows the cleaning drops, with the reason, written to a quarantine table."""
+    return publish_result(spark, "quarantine", postings.rejected_postings(JobTables(spark, base_dir).feeds.postings))
 
 
 def posting_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,8 +32,9 @@ def posting_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_posting_per_link(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest cleaned version of every posting link."""
-    return postings.latest_posting_per_link(JobTables(spark, base_dir).feeds.postings)
+    """Latest cleaned version of every posting link, merged into a current-postings table."""
+    current = CurrentPostings(spark, new_run_dir(spark, "current_postings"))
+    return current.merge(JobTables(spark, base_dir).feeds.postings)
 
 
 def posting_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,8 +107,8 @@ def train_skill_theme_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def skill_theme_map(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 5000 most frequent skills with rule theme, learned theme and confidence."""
-    return JobTables(spark, base_dir).theme_map
+    """The 5000 most frequent skills with rule theme, learned theme and confidence (written)."""
+    return publish_result(spark, "skill_theme_map", JobTables(spark, base_dir).theme_map)
 
 
 def skill_theme_rule_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,8 +123,8 @@ def positions_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def jobs_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The published postings table with features and category."""
-    return JobTables(spark, base_dir).jobs
+    """The published postings table with features and category (written)."""
+    return publish_result(spark, "jobs", JobTables(spark, base_dir).jobs)
 
 
 # --- topics --------------------------------------------------------------------------------
@@ -138,26 +141,26 @@ def role_trend_30d(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_topics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ranked course topics (the published topic_rankings table)."""
-    return JobTables(spark, base_dir).ranked
+    """Ranked course topics, written as the topic_rankings table."""
+    return publish_result(spark, "topic_rankings", JobTables(spark, base_dir).ranked)
 
 
 def topic_country_volume(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Postings per ranked role and search country."""
+    """Postings per ranked role and search country (written)."""
     t = JobTables(spark, base_dir)
-    return topics.topic_breakdown(t.clean, t.ranked, "search_country")
+    return publish_result(spark, "topic_country_volume", topics.topic_breakdown(t.clean, t.ranked, "search_country"))
 
 
 def topic_type_volume(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Postings per ranked role and job type."""
+    """Postings per ranked role and job type (written)."""
     t = JobTables(spark, base_dir)
-    return topics.topic_breakdown(t.clean, t.ranked, "job_type")
+    return publish_result(spark, "topic_type_volume", topics.topic_breakdown(t.clean, t.ranked, "job_type"))
 
 
 def topic_level_volume(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Postings per ranked role and job level."""
+    """Postings per ranked role and job level (written)."""
     t = JobTables(spark, base_dir)
-    return topics.topic_breakdown(t.clean, t.ranked, "job_level")
+    return publish_result(spark, "topic_level_volume", topics.topic_breakdown(t.clean, t.ranked, "job_level"))
 
 
 def first_links_per_role(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,9 +175,9 @@ def topic_theme_mix_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def topic_theme_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Share of learned-theme mentions per ranked role (the published theme mix)."""
+    """Share of learned-theme mentions per ranked role, written as the published theme mix."""
     t = JobTables(spark, base_dir)
-    return topics.topic_theme_mix(t.role_mentions, t.theme_map, t.seeds)
+    return publish_result(spark, "topic_theme_mix", topics.topic_theme_mix(t.role_mentions, t.theme_map, t.seeds))
 
 
 # --- trends --------------------------------------------------------------------------------
@@ -211,9 +214,9 @@ def parse_job_locations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def location_toplists(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Top 25 cities, countries and states by postings."""
+    """Top 25 cities, countries and states by postings (written)."""
     t = JobTables(spark, base_dir)
-    return locations.location_toplists(t.clean, t.areas)
+    return publish_result(spark, "location_toplists", locations.location_toplists(t.clean, t.areas))
 
 
 # --- skill pairs ---------------------------------------------------------------------------

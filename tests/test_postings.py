@@ -11,7 +11,7 @@ from jobsignal import schemas
 from jobsignal.operators import postings
 from jobsignal.sources.feeds import read_table
 
-from .conftest import data_dir
+from .conftest import data_dir, norm_rows
 
 
 def raw_rows(spark, rows):
@@ -119,3 +119,15 @@ def test_orphan_rows_are_links_without_clean_posting(spark):
     clean_links = {r.job_link for r in jobs.clean_postings(spark, base).select("job_link").collect()}
     assert orphans and all(r.job_link not in clean_links for r in orphans)
     assert {r.feed for r in orphans} <= {"job_skills", "job_summaries"}
+
+
+def test_current_postings_merge_in_batches(spark, scratch_dir):
+    from jobsignal.plans.tables_io import CurrentPostings
+
+    raw = read_table(spark, data_dir("odd"), "job_postings")
+    early, late = raw.randomSplit([0.6, 0.4], seed=5)
+    table = CurrentPostings(spark, scratch_dir + "/current")
+    table.merge(early)
+    got = table.merge(late).collect()
+    want = postings.latest_posting_per_link(raw).collect()
+    assert norm_rows(got) == norm_rows(want)
