@@ -39,23 +39,31 @@ def parse_job_locations(clean: DataFrame, areas: GeoAreas) -> DataFrame:
 def location_toplists(clean: DataFrame, areas: GeoAreas, top_k_n: int = TOP_K) -> DataFrame:
     """Top search cities, search countries and parsed states by postings, as one table.
 
-    City and country lists take the top ``k`` first and only then drop '' and 'Unknown', so they
-    may hold fewer than ``k`` rows. States are parsed once per distinct location after a partial
-    count, not once per posting.
+    One grouping-sets aggregation counts postings per city, per country and per raw location in a
+    single pass. City and country lists take the top ``k`` first and only then drop '' and
+    'Unknown', so they may hold fewer than ``k`` rows. Locations are read once per distinct value,
+    with the distinct countries of the same aggregation as the known-country list.
     """
     order = [F.col("volume").desc(), F.col("name").asc()]
+    dims = ["search_city", "search_country", "job_location"]
+    counts = clean.groupingSets([[d] for d in dims], *dims).agg(
+        F.count(F.lit(1)).alias("volume"), F.grouping_id().alias("_gid")
+    )
+    # grouping_id bits follow the column order: 0b011 = by city, 0b101 = by country, 0b110 = by location.
+    by_city = counts.filter(F.col("_gid") == 3).select(F.col("search_city").alias("name"), "volume")
+    by_country = counts.filter(F.col("_gid") == 5).select(F.col("search_country").alias("name"), "volume")
+    by_location = counts.filter(F.col("_gid") == 6).select("job_location", "volume")
 
-    def top_of(col: str, kind: str) -> DataFrame:
-        counts = clean.groupBy(F.col(col).alias("name")).agg(F.count(F.lit(1)).alias("volume"))
-        top = top_k(counts, top_k_n, order)
+    def top_of(named: DataFrame, kind: str) -> DataFrame:
+        top = top_k(named, top_k_n, order)
         return top.filter(~F.col("name").isin("", "Unknown")).select(F.lit(kind).alias("location_type"), "name", "volume")
 
-    per_location = clean.groupBy("job_location").agg(F.count(F.lit(1)).alias("volume"))
+    known = by_country.select(F.col("name").alias("_last")).withColumn("_known", F.lit(True))
     states = (
-        parse_locations(per_location, _known_countries(clean), areas)
+        parse_locations(by_location, known, areas)
         .filter(F.col("loc.state") != "")
         .groupBy(F.col("loc.state").alias("name"))
         .agg(F.sum("volume").cast("bigint").alias("volume"))
     )
     state_top = top_k(states, top_k_n, order).select(F.lit("state").alias("location_type"), "name", "volume")
-    return top_of("search_city", "city").unionByName(top_of("search_country", "country")).unionByName(state_top)
+    return top_of(by_city, "city").unionByName(top_of(by_country, "country")).unionByName(state_top)

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from ..functions.numeric import round_half_even
 from ..functions.text import normalise
 from ..functions.themes import OTHER_THEME, SeedKeywords, seed_theme
-from .skills import skill_frequency
 
 TRAIN_TOP_N = 8000
 MAP_TOP_N = 5000
@@ -56,9 +55,12 @@ def char_ngrams(text: Column) -> Column:
     return F.flatten(F.transform(words, word_grams))
 
 
-def skill_theme_training_set(tokens: DataFrame, seeds: SeedKeywords, top_n: int = TRAIN_TOP_N, min_labeled: int = MIN_LABELED) -> DataFrame:
-    """Frequent skills with a seed label; fails when fewer than ``min_labeled`` exist."""
-    freq = skill_frequency(tokens, top_n)
+def skill_theme_training_set(ranks: DataFrame, seeds: SeedKeywords, top_n: int = TRAIN_TOP_N, min_labeled: int = MIN_LABELED) -> DataFrame:
+    """Frequent skills with a seed label; fails when fewer than ``min_labeled`` exist.
+
+    ``ranks`` is a ``skill_frequency`` table covering at least the first ``top_n`` ranks.
+    """
+    freq = ranks.filter(F.col("rank") <= top_n)
     labelled = freq.select("skill", "skill_count", seed_theme(F.col("skill"), seeds).alias("seed_theme")).filter(
         F.col("seed_theme") != OTHER_THEME
     )
@@ -129,9 +131,9 @@ def training_summary(training_set: DataFrame, model: ThemeModel) -> DataFrame:
     ).orderBy("theme")
 
 
-def skill_theme_map(tokens: DataFrame, seeds: SeedKeywords, model: ThemeModel, top_n: int = MAP_TOP_N) -> DataFrame:
+def skill_theme_map(ranks: DataFrame, seeds: SeedKeywords, model: ThemeModel, top_n: int = MAP_TOP_N) -> DataFrame:
     """Top ``top_n`` skills with rule theme, learned theme and confidence (1.0 for seed rows)."""
-    freq = skill_frequency(tokens, top_n).select("skill", "skill_count")
+    freq = ranks.filter(F.col("rank") <= top_n).select("skill", "skill_count")
     ruled = freq.withColumn("rule_theme", seed_theme(F.col("skill"), seeds))
     scored = model.predict(ruled, "skill")
     is_rule = F.col("rule_theme") != OTHER_THEME
@@ -144,9 +146,9 @@ def skill_theme_map(tokens: DataFrame, seeds: SeedKeywords, model: ThemeModel, t
     )
 
 
-def skill_theme_rule_rows(tokens: DataFrame, seeds: SeedKeywords, top_n: int = MAP_TOP_N) -> DataFrame:
+def skill_theme_rule_rows(ranks: DataFrame, seeds: SeedKeywords, top_n: int = MAP_TOP_N) -> DataFrame:
     """The seed-labelled rows of the theme map; independent of any model."""
-    freq = skill_frequency(tokens, top_n).select("skill", "skill_count")
+    freq = ranks.filter(F.col("rank") <= top_n).select("skill", "skill_count")
     theme = seed_theme(F.col("skill"), seeds)
     return freq.select("skill", "skill_count", theme.alias("rule_theme"), theme.alias("ml_theme"), F.lit(1.0).alias("ml_confidence")).filter(
         F.col("rule_theme") != OTHER_THEME

@@ -53,15 +53,18 @@ def _topic_aggs() -> list[Column]:
 def _window_flags(clean: DataFrame) -> DataFrame:
     """Mark rows of the last 30 days (w1) and the 30 days before (w0), anchored on the latest date.
 
-    The anchor is a scalar subquery (one partial max over the date column), so no cross join and
-    no driver round trip; with no date at all both flags are false.
+    The anchor is one scalar subquery (a partial max over the date column), so no cross join and
+    no round trip through the Spark driver; each row's age against it decides both windows. With
+    no date at all both flags are false.
     """
     anchor = clean.select(F.max("first_seen")).scalar()
-    span = F.expr(f"INTERVAL {TREND_WINDOW_DAYS} DAYS")
-    fs = F.col("first_seen")
-    w1 = fs >= anchor - span
-    w0 = (fs >= anchor - span - span) & (fs < anchor - span)
-    return clean.withColumn("_w1", F.coalesce(w1, F.lit(False))).withColumn("_w0", F.coalesce(w0, F.lit(False)))
+    age = F.unix_micros(anchor) - F.unix_micros(F.col("first_seen"))
+    span = TREND_WINDOW_DAYS * 86_400 * 1_000_000
+    return clean.withColumn("_age", age).select(
+        "*",
+        F.coalesce(F.col("_age") <= span, F.lit(False)).alias("_w1"),
+        F.coalesce((F.col("_age") > span) & (F.col("_age") <= 2 * span), F.lit(False)).alias("_w0"),
+    ).drop("_age")
 
 
 def _trend(c1: Column, c0: Column) -> Column:

@@ -114,7 +114,7 @@ def skill_theme_map(spark: SparkSession, base_dir: str) -> DataFrame:
 def skill_theme_rule_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The seed-labelled rows of the theme map."""
     t = JobTables(spark, base_dir)
-    return theme_model.skill_theme_rule_rows(t.tokens, t.seeds)
+    return theme_model.skill_theme_rule_rows(t.skill_ranks, t.seeds)
 
 
 def positions_category(spark: SparkSession, base_dir: str) -> DataFrame:

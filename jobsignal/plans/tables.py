@@ -95,9 +95,15 @@ class JobTables:
         return topics.role_skill_mentions(self.linked_skills, self.first_links)
 
     # theme model --------------------------------------------------------------------------
+    @cached_property
+    def skill_ranks(self) -> DataFrame:
+        """Ranked frequent skills, enough ranks for training and for the map; at most that many
+        rows, kept once because training, the map and its reports all read it."""
+        return skills.skill_frequency(self.tokens, max(self.train_top_n, self.map_top_n)).persist()
+
     @cached_property
     def training_set(self) -> DataFrame:
-        return theme_model.skill_theme_training_set(self.tokens, self.seeds, self.train_top_n, self.min_labeled)
+        return theme_model.skill_theme_training_set(self.skill_ranks, self.seeds, self.train_top_n, self.min_labeled)
 
     @cached_property
     def model(self) -> theme_model.ThemeModel:
@@ -105,7 +111,7 @@ class JobTables:
 
     @cached_property
     def theme_map(self) -> DataFrame:
-        return theme_model.skill_theme_map(self.tokens, self.seeds, self.model, self.map_top_n)
+        return theme_model.skill_theme_map(self.skill_ranks, self.seeds, self.model, self.map_top_n)
 
     @cached_property
     def categories(self) -> DataFrame:

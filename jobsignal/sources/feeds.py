@@ -18,11 +18,27 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+# Feeds whose rows carry per-row text work (regexes, token arrays) worth spreading over cores.
+SPREAD_FEEDS = {"job_postings", "job_skills", "job_summaries"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer input splits than the session has cores.
+
+    A large input already has one split per file block, so this is a no-op at scale; a small
+    feed in one file would otherwise run all its text work in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table ``{base_dir}/{name}.parquet`` with its declared schema."""
     schema = schemas.TABLE_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(base_dir, name))
-    return schemas.validate(df, schema, name)
+    df = schemas.validate(spark.read.schema(schema).parquet(table_path(base_dir, name)), schema, name)
+    return spread(df) if name in SPREAD_FEEDS else df
 
 
 @dataclass

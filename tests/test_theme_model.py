@@ -32,7 +32,7 @@ def test_map_rows(tables):
         assert 0 < r.ml_confidence <= 1
         if r.rule_theme != OTHER_THEME:
             assert r.ml_theme == r.rule_theme and r.ml_confidence == 1.0
-    rule = sorted(tuple(r) for r in theme_model.skill_theme_rule_rows(tables.tokens, tables.seeds).collect())
+    rule = sorted(tuple(r) for r in theme_model.skill_theme_rule_rows(tables.skill_ranks, tables.seeds).collect())
     assert rule == sorted(tuple(r) for r in rows if r.rule_theme != OTHER_THEME)
 
 
@@ -59,4 +59,4 @@ def test_held_out_accuracy(tables):
 
 def test_too_few_labels_fail(spark, tables):
     with pytest.raises(theme_model.TooFewLabels, match="seed-labelled"):
-        theme_model.skill_theme_training_set(tables.tokens, tables.seeds, min_labeled=100_000)
+        theme_model.skill_theme_training_set(tables.skill_ranks, tables.seeds, min_labeled=100_000)
