@@ -111,6 +111,7 @@ def current_role_volume(spark: SparkSession, out_dir: str) -> DataFrame:
 WEEKLY_SCHEMA = StructType(
     [StructField("job_role", StringType()), StructField("week_start", DateType())]
     + [StructField(c, LongType()) for c in ["postings", "late_rows"]]
+    + [StructField("last_arrival", TimestampType())]
 )
 
 
@@ -134,7 +135,9 @@ def start_weekly_role_counts(spark: SparkSession, source_dir: str, out_dir: str,
     raw = read_feed_stream(spark, source_dir, "job_postings", files_per_trigger)
     rows = with_lateness(clean_postings(raw, keep_processed_time=True), lateness_days)
     counts = rows.groupBy(F.col("search_position").alias("job_role"), "week_start").agg(
-        F.count_if(~F.col("late")).alias("postings"), F.count_if("late").alias("late_rows")
+        F.count_if(~F.col("late")).alias("postings"),
+        F.count_if("late").alias("late_rows"),
+        F.max(F.col("last_processed_time").cast("timestamp")).alias("last_arrival"),
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -143,13 +146,19 @@ def start_weekly_role_counts(spark: SparkSession, source_dir: str, out_dir: str,
     return _start(counts, handle, os.path.join(out_dir, "_checkpoint"), "update", available_now)
 
 
-def current_weekly_role_counts(spark: SparkSession, out_dir: str, watermark=None, lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """Current weekly counts; with ``watermark`` (latest processing time seen), only closed weeks."""
+def current_weekly_role_counts(spark: SparkSession, out_dir: str, closed_only: bool = False, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Current weekly counts per (role, week).
+
+    With ``closed_only``, only weeks whose allowance has passed on the stream's own clock - the
+    latest processing time that has arrived - are returned: those are final except for rows that
+    are late by definition, which keep being tallied in ``late_rows``.
+    """
     cur = sinks.read_latest(spark, os.path.join(out_dir, "log"), ["job_role", "week_start"], WEEKLY_SCHEMA)
-    if watermark is not None:
+    if closed_only:
+        clock = cur.select(F.max("last_arrival")).scalar()
         closes = F.col("week_start").cast("timestamp") + F.expr(f"INTERVAL {7 + lateness_days} DAYS")
-        cur = cur.filter(closes <= F.lit(watermark).cast("timestamp"))
-    return cur
+        cur = cur.filter(closes <= clock)
+    return cur.drop("last_arrival")
 
 
 # --- running skill frequency ---------------------------------------------------------------------

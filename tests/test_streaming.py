@@ -93,3 +93,25 @@ def test_weekly_counts_and_skill_frequency_jobs(spark):
 
 def jobs_weekly(spark, base):
     return ingest.streaming_weekly_role_counts_job(spark, base).collect()
+
+
+def test_closed_weeks_follow_the_arrival_clock(spark, scratch_dir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    cutoff = dt.datetime(2024, 4, 1)
+    raw = read_table(spark, data_dir("odd"), "job_postings").filter(F.col("last_processed_time") < F.lit(cutoff))
+    src = os.path.join(scratch_dir, "src")
+    raw.coalesce(1).write.parquet(os.path.join(scratch_dir, "stage"))
+    os.makedirs(src)
+    _drop(spark, os.path.join(scratch_dir, "stage"), src, "job_postings", 0)
+    out = os.path.join(scratch_dir, "weekly")
+    ingest.start_weekly_role_counts(spark, src, out).awaitTermination()
+    every = ingest.current_weekly_role_counts(spark, out).collect()
+    closed = ingest.current_weekly_role_counts(spark, out, closed_only=True).collect()
+    clock = raw.agg(F.max("last_processed_time")).first()[0]
+    assert 0 < len(closed) < len(every)
+    for r in every:
+        closes = dt.datetime.combine(r.week_start, dt.time()) + dt.timedelta(days=21)
+        assert (r in closed) == (closes <= clock)
