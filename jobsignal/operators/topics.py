@@ -151,19 +151,29 @@ def topic_breakdown(clean: DataFrame, ranked: DataFrame, dimension: str) -> Data
 
 
 MAX_LINKS_PER_ROLE = 2000
+# Hash buckets a role's rows are split into before its first links are taken.
+LINK_BUCKETS = 64
 
 
-def first_links_per_role(clean: DataFrame, ranked: DataFrame, max_links: int = MAX_LINKS_PER_ROLE) -> DataFrame:
+def first_links_per_role(
+    clean: DataFrame, ranked: DataFrame, max_links: int = MAX_LINKS_PER_ROLE, buckets: int = LINK_BUCKETS
+) -> DataFrame:
     """Per ranked role its first ``max_links`` posting rows by link; ``slot`` numbers them.
 
-    ``row_number() <= k`` is planned as a window group limit that keeps at most ``k`` rows per
-    role in every map task before the shuffle, so a hot role ships ``k`` rows per task, not all.
+    A hot role may hold a large share of all rows, so the top-k runs in two stages: first the
+    ``max_links`` smallest links within each (role, hash bucket of the link) - rows of one link
+    share a bucket - spread over ``buckets`` tasks; then the final ``max_links`` per role over at
+    most ``buckets * max_links`` survivors. The result is exact: a row among a role's first k is
+    also among the first k of its bucket.
     """
     rows = clean.select(F.col("search_position").alias("job_role"), "job_link").join(
         ranked.select("job_role"), "job_role", "left_semi"
     )
+    bucket = F.pmod(F.xxhash64("job_link"), F.lit(buckets))
+    in_bucket = F.row_number().over(Window.partitionBy("job_role", "_bucket").orderBy("job_link"))
+    survivors = rows.withColumn("_bucket", bucket).withColumn("_r", in_bucket).filter(F.col("_r") <= max_links)
     slot = F.row_number().over(Window.partitionBy("job_role").orderBy("job_link"))
-    return rows.withColumn("slot", slot.cast("bigint")).filter(F.col("slot") <= max_links).select("job_role", "job_link", "slot")
+    return survivors.withColumn("slot", slot.cast("bigint")).filter(F.col("slot") <= max_links).select("job_role", "job_link", "slot")
 
 
 def picked_link_roles(first_links: DataFrame) -> DataFrame:
