@@ -36,8 +36,11 @@ def build_session(app: str = "jobsignal", master: str | None = None, shuffle_par
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up for local sessions that lack one."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root
+    root = spark.sparkContext.getCheckpointDir()
     if root:
         return root
     if not spark.sparkContext.master.startswith("local"):
