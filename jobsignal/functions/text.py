@@ -1,7 +1,8 @@
 """Text normalising expressions.
 
-Spark's ``trim`` removes only the space character and ``\\s`` misses the no-break space, so every
-expression here uses the ``(?U)`` flag, which makes ``\\s`` the Unicode white-space class.
+Spark's ``trim`` removes only the space character and ``\\s`` misses the no-break space. White
+space here is Unicode White_Space (``WHITE_SPACE``, the set Java's ``(?U)\\s`` matches): edges
+are cut with ``btrim`` over that set, inner runs are collapsed with one ``(?U)\\s+`` regex.
 """
 
 from __future__ import annotations
@@ -13,7 +14,15 @@ from pyspark.sql import functions as F
 NA_TEXTS = ["", "NA", "N/A", "n/a", "NULL", "null", "None", "nan", "NaN", "<NA>", "#N/A"]
 
 _UNICODE_SPACE_RUN = r"(?U)\s+"
-_UNICODE_EDGE_SPACE = r"(?U)^\s+|\s+$"
+
+# Unicode White_Space characters: tab..carriage return, space, next line, no-break space, ogham
+# space, en quad..hair space, line and paragraph separators, narrow no-break space, medium
+# mathematical space, ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def is_na_text(c: Column) -> Column:
@@ -23,7 +32,7 @@ def is_na_text(c: Column) -> Column:
 
 def utrim(c: Column) -> Column:
     """Remove leading and trailing Unicode white space (no-break space included)."""
-    return F.regexp_replace(c, _UNICODE_EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def collapse_spaces(c: Column) -> Column:
