@@ -56,6 +56,28 @@ def kept_phrase(raw: Column) -> Column:
     return F.when(is_na_text(raw), F.lit(None).cast("string")).otherwise(F.get(kept, 0))
 
 
+def clean_skill_tokens_full_rule(linked_skills: DataFrame) -> DataFrame:
+    """Tokens as ``clean_skill_tokens`` but filtered by the full noise rule set.
+
+    The 125-pattern rule runs once per distinct normalised phrase: pieces are counted per phrase
+    (a partial aggregation), judged, and the kept phrases are joined back to the pieces.
+    """
+    exploded = linked_skills.filter(~is_na_text(F.col("job_skills"))).select(
+        "job_link", F.posexplode(F.transform(split_commas(F.col("job_skills")), normalise)).alias("pos", "piece")
+    ).filter((F.col("piece") != "") & (F.col("piece") != "nan"))
+    verdicts = (
+        exploded.select("piece").distinct()
+        .select("piece", noise_rule(F.col("piece")).isNull().alias("_kept"))
+        .filter("_kept")
+        .drop("_kept")
+    )
+    return exploded.join(verdicts, "piece", "left_semi").select(
+        "job_link",
+        (F.col("pos") + 1).cast("bigint").alias("position"),
+        rewrite_skill(F.col("piece")).alias("skill"),
+    )
+
+
 def posting_skill_lists(linked_skills: DataFrame) -> DataFrame:
     """Per link, its kept cells joined with ',' in byte order; a noisy cell is dropped whole.
 

@@ -76,3 +76,11 @@ def test_noise_flags_cover_every_phrase(spark):
     df = spark.createDataFrame(rows, "job_link string, job_skills string")
     got = {r.skill: (r.occurrences, r.is_noise, r.core_noise) for r in skills.noise_skill_flags(df).collect()}
     assert got == {"sql": (2, False, False), "401k": (1, True, True), "proven results": (1, True, False)}
+
+
+def test_full_rule_tokens_drop_more_noise(spark):
+    # Made-up skill cells for the test.
+    rows = [("l1", "SQL, proven results, 5 years of experience, Python"), ("l2", "sql, dental")]
+    df = spark.createDataFrame(rows, "job_link string, job_skills string")
+    got = sorted((r.job_link, r.position, r.skill) for r in skills.clean_skill_tokens_full_rule(df).collect())
+    assert got == [("l1", 1, "sql"), ("l1", 4, "python"), ("l2", 1, "sql")]
