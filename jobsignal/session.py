@@ -46,9 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder; jobs keep durable state there")
     root = tempfile.mkdtemp(prefix="jobsignal-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
-    return spark.conf.get(CHECKPOINT_CONF)
+    return root
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
