@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, locations, pairs, postings, reports, skills, theme_model, topics, trend
+from ..operators import approx, demand, locations, pairs, postings, reports, skills, theme_model, topics, trend
 from ..session import new_run_dir
 from .tables import JobTables
 from .tables_io import CurrentPostings, publish_result
@@ -413,3 +413,18 @@ def approx_top_skills(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_skills_per_posting_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of skills per posting row per role."""
     return approx.approx_skills_per_posting_quantiles(JobTables(spark, base_dir).features)
+
+
+# --- skill demand by region and role -------------------------------------------------------------
+
+
+def skill_demand_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most mentioned skills of postings in each parsed state."""
+    t = JobTables(spark, base_dir)
+    return demand.skill_demand_by_state(t.tokens, locations.parse_job_locations(t.clean, t.areas))
+
+
+def role_top_skills(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most mentioned skills of each ranked role."""
+    t = JobTables(spark, base_dir)
+    return demand.role_top_skills(t.tokens, t.clean, t.ranked)
