@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.lookup import broadcast_if_bounded
 from ..functions.themes import OTHER_THEME
 from .common import top_k
 from .pairs import report_skill_pieces
@@ -260,7 +261,7 @@ def theme_mix_page(jobs: DataFrame, ranked: DataFrame, theme_map: DataFrame) ->
     to ranked roles with a non-empty skills string.
     """
     rows = jobs.filter(F.col("skills_norm").isNotNull() & (F.col("skills_norm") != "")).join(
-        ranked.select(F.col("job_role").alias("search_position")), "search_position", "left_semi"
+        broadcast_if_bounded(ranked.select(F.col("job_role").alias("search_position"))), "search_position", "left_semi"
     )
     pieces = F.transform(F.split(F.col("skills_norm"), ",", -1), lambda x: F.lower(F.trim(x)))
     tokens = rows.select(F.col("search_position").alias("job_role"), F.explode(pieces).alias("skill"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.lookup import broadcast_if_bounded
 from ..functions.numeric import round_half_even
 from ..functions.themes import OTHER_THEME, SeedKeywords, seed_theme
 from ..functions.text import is_na_text
@@ -167,7 +168,7 @@ def first_links_per_role(
     also among the first k of its bucket.
     """
     rows = clean.select(F.col("search_position").alias("job_role"), "job_link").join(
-        ranked.select("job_role"), "job_role", "left_semi"
+        broadcast_if_bounded(ranked.select("job_role")), "job_role", "left_semi"
     )
     bucket = F.pmod(F.xxhash64("job_link"), F.lit(buckets))
     in_bucket = F.row_number().over(Window.partitionBy("job_role", "_bucket").orderBy("job_link"))

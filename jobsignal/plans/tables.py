@@ -90,7 +90,8 @@ class JobTables:
     # topics -------------------------------------------------------------------------------
     @cached_property
     def ranked(self) -> DataFrame:
-        return topics.score_topics(self.clean, self.min_volume)
+        """Ranked topics: one row per role, kept once because size checks and joins reuse it."""
+        return topics.score_topics(self.clean, self.min_volume).persist()
 
     @cached_property
     def weekly(self) -> DataFrame:
@@ -125,7 +126,8 @@ class JobTables:
 
     @cached_property
     def categories(self) -> DataFrame:
-        return theme_model.positions_category(self.clean, self.seeds, self.model)
+        """Category per distinct role: one row per role, kept once for its size check and join."""
+        return theme_model.positions_category(self.clean, self.seeds, self.model).persist()
 
     @cached_property
     def jobs(self) -> DataFrame:
