@@ -16,7 +16,3 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str | None = Non
     if rank_col is None:
         return limited
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-
-
-def bigint(c: Column) -> Column:
-    return c.cast("bigint")

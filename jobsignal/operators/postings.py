@@ -30,7 +30,7 @@ MISSING_KEY = "missing_key"
 NOISE_ROLE = "noise_role"
 
 
-def reject_reason(raw: DataFrame | None = None) -> Column:
+def reject_reason() -> Column:
     """Why the cleaning step drops a raw row; null for a kept row."""
     missing = is_na_text(F.col("job_link")) | is_na_text(F.col("search_position"))
     noise = normalise(F.col("search_position")).isin(NOISE_ROLES)

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.lookup import broadcast_if_bounded
-from ..functions.themes import OTHER_THEME
 from .common import top_k
 from .pairs import report_skill_pieces
 
@@ -268,7 +267,3 @@ def theme_mix_page(jobs: DataFrame, ranked: DataFrame, theme_map: DataFrame) ->
     per_token = tokens.groupBy("job_role", "skill").agg(F.count(F.lit(1)).alias("n"))
     mapped = per_token.join(F.broadcast(theme_map.select("skill", "ml_theme")), "skill", "inner")
     return mapped.groupBy("job_role", "ml_theme").agg(F.sum("n").cast("bigint").alias("mention_count"))
-
-
-def is_other(theme: Column) -> Column:
-    return theme == F.lit(OTHER_THEME)

@@ -355,6 +355,89 @@ TOP_MAPPED_SKILLS_SQL = _report(
 )
 
 
+def _clean_token(t: str) -> str:
+    c = f"trim(regexp_replace({t}, '{_WS}+', ' ', 'g'))"
+    return f"CASE WHEN lower({c}) IN ('', 'nan', 'none') THEN '' ELSE {c} END"
+
+
+def _kind(x: str, kind: str) -> str:
+    return f"{x} IN (SELECT area_name FROM geo_areas WHERE area_kind = '{kind}')"
+
+
+_PARSED_CTE = f"""countries AS (SELECT DISTINCT search_country AS c FROM clean),
+toks AS (
+  SELECT job_link, job_location,
+         list_filter(list_transform(string_split(coalesce(job_location, ''), ','), lambda t: {_clean_token('t')}),
+                     lambda t: t <> '') AS tk
+  FROM clean
+),
+popped AS (
+  SELECT job_link, job_location, tk, len(tk) > 0 AND tk[len(tk)] IN (SELECT c FROM countries) AS pop FROM toks
+),
+rest AS (
+  SELECT job_link, job_location,
+         CASE WHEN pop THEN tk[1:len(tk) - 1] ELSE tk END AS r,
+         CASE WHEN pop THEN tk[len(tk)] ELSE '' END AS c0
+  FROM popped
+),
+parts AS (SELECT job_link, job_location, r, c0, len(r) AS n, r[1] AS first, r[len(r)] AS tail FROM rest),
+parsed AS (
+  SELECT job_link, job_location,
+    CASE WHEN n = 0 THEN '' WHEN n = 1 THEN CASE WHEN {_kind('first', 'us_state')} THEN '' ELSE first END ELSE first END AS city,
+    CASE WHEN n = 0 THEN '' WHEN n = 1 THEN CASE WHEN {_kind('first', 'us_state')} THEN first ELSE '' END
+         WHEN {_kind('upper(tail)', 'us_state_code')} THEN upper(tail) ELSE tail END AS state,
+    CASE WHEN c0 <> '' THEN c0
+         WHEN n = 0 THEN ''
+         WHEN n = 1 THEN CASE WHEN {_kind('first', 'us_state')} THEN 'United States'
+                              WHEN {_kind('first', 'ca_province')} THEN 'Canada'
+                              WHEN {_kind('first', 'au_state')} THEN 'Australia'
+                              WHEN {_kind('first', 'uk_nation')} THEN 'United Kingdom' ELSE '' END
+         WHEN {_kind('upper(tail)', 'us_state_code')} THEN 'United States'
+         WHEN {_kind('tail', 'us_state')} THEN 'United States'
+         WHEN {_kind('tail', 'ca_province')} THEN 'Canada'
+         WHEN {_kind('tail', 'au_state')} THEN 'Australia'
+         WHEN {_kind('tail', 'uk_nation')} THEN 'United Kingdom' ELSE '' END AS country
+  FROM parts
+)"""
+
+PARSE_JOB_LOCATIONS_SQL = f"""{_BASE},
+{_PARSED_CTE}
+SELECT job_link, job_location, city, state, country FROM parsed"""
+
+LOCATION_TOPLISTS_SQL = f"""{_BASE},
+{_PARSED_CTE},
+cities AS (SELECT search_city AS name, count(*) AS volume FROM clean GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 25),
+ctry AS (SELECT search_country AS name, count(*) AS volume FROM clean GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 25),
+states AS (SELECT state AS name, count(*) AS volume FROM parsed WHERE state <> '' GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 25)
+SELECT 'city' AS location_type, name, volume FROM cities WHERE name NOT IN ('', 'Unknown')
+UNION ALL SELECT 'country', name, volume FROM ctry WHERE name NOT IN ('', 'Unknown')
+UNION ALL SELECT 'state', name, volume FROM states"""
+
+
+def _profile_row(col: str, is_text: bool, is_date: bool) -> str:
+    v = f"CAST({col} AS VARCHAR)"
+    blank = f"({v} IS NOT NULL AND {_utrim(v)} = '')"
+    na = f"({v} IS NOT NULL AND {v} IN ({_q([t for t in NA_TEXTS if t])}))"
+    valid = (
+        f"regexp_full_match({v}, '\\d{{4}}-\\d{{2}}-\\d{{2}}( \\d{{2}}:\\d{{2}}:\\d{{2}})?') AND "
+        f"coalesce(try_strptime({v}, '%Y-%m-%d %H:%M:%S'), try_strptime({v}, '%Y-%m-%d')) IS NOT NULL"
+    )
+    unparsed = f"count(*) FILTER (WHERE {v} IS NOT NULL AND NOT {_is_na(v)} AND NOT {blank} AND NOT ({valid}))" if is_date else "0"
+    return (
+        f"SELECT '{col}' AS column_name, count(*) AS rows_total, count(*) FILTER (WHERE {col} IS NULL) AS null_count, "
+        f"{'count(*) FILTER (WHERE ' + na + ')' if is_text else '0'} AS na_text_count, "
+        f"{'count(*) FILTER (WHERE ' + blank + ')' if is_text else '0'} AS blank_count, "
+        f"{unparsed} AS unparsed_count, count(DISTINCT {col}) AS distinct_count FROM job_postings"
+    )
+
+
+_RAW = ["job_link", "last_processed_time", "job_title", "company", "job_location", "first_seen", "search_city",
+        "search_country", "search_position", "job_level", "job_type"]
+POSTING_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_row(c, c != "last_processed_time", c == "first_seen") for c in _RAW
+)
+
+
 def all_reference_sql() -> dict[str, str]:
     """Query name -> SQL, for every job whose result the SQL above states."""
     return {
@@ -392,4 +475,7 @@ def all_reference_sql() -> dict[str, str]:
         "known_countries": KNOWN_COUNTRIES_SQL,
         "skill_frequency_raw": SKILL_FREQUENCY_RAW_SQL,
         "top_mapped_skills": TOP_MAPPED_SKILLS_SQL,
+        "parse_job_locations": PARSE_JOB_LOCATIONS_SQL,
+        "location_toplists": LOCATION_TOPLISTS_SQL,
+        "posting_quality_profile": POSTING_QUALITY_PROFILE_SQL,
     }
