@@ -130,8 +130,19 @@ def with_lateness(clean_with_time: DataFrame, lateness_days: int = LATENESS_DAYS
     )
 
 
+def _week_close(week_start, lateness_days: int):
+    return week_start.cast("timestamp") + F.expr(f"INTERVAL {7 + lateness_days} DAYS")
+
+
 def start_weekly_role_counts(spark: SparkSession, source_dir: str, out_dir: str, lateness_days: int = LATENESS_DAYS, files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Weekly postings per role; rows processed after a week's allowance are tallied as late."""
+    """Weekly postings per role; rows processed after a week's allowance are tallied as late.
+
+    Every micro-batch appends the changed (role, week) counts to ``log`` (partitioned by week so
+    later reads prune), advances the stream's arrival clock - the latest processing time seen,
+    stored per batch in ``clock`` - and emits into ``emitted`` the weeks whose allowance the clock
+    has just passed, plus corrected rows of weeks closed earlier that received late rows. A
+    replayed batch recomputes the same clock and overwrites the same folders.
+    """
     raw = read_feed_stream(spark, source_dir, "job_postings", files_per_trigger)
     rows = with_lateness(clean_postings(raw, keep_processed_time=True), lateness_days)
     counts = rows.groupBy(F.col("search_position").alias("job_role"), "week_start").agg(
@@ -139,14 +150,35 @@ def start_weekly_role_counts(spark: SparkSession, source_dir: str, out_dir: str,
         F.count_if("late").alias("late_rows"),
         F.max(F.col("last_processed_time").cast("timestamp")).alias("last_arrival"),
     )
+    log_dir, clock_dir, emitted_dir = (os.path.join(out_dir, d) for d in ("log", "clock", "emitted"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, os.path.join(out_dir, "log"), batch_id)
+        batch.persist()
+        try:
+            batch.write.mode("overwrite").partitionBy("week_start").parquet(os.path.join(log_dir, f"{sinks.BATCH_COLUMN}={batch_id}"))
+            clocks = sinks.read_appended_with_batch(spark, clock_dir, CLOCK_SCHEMA)
+            prev = clocks.filter(F.col(sinks.BATCH_COLUMN) < batch_id).select(F.max("clock")).first()[0]
+            now = batch.select(F.max("last_arrival")).first()[0]
+            clock = max(c for c in (prev, now) if c is not None) if (prev or now) else None
+            sinks.write_batch(spark.createDataFrame([(clock,)], CLOCK_SCHEMA), clock_dir, batch_id)
+            if clock is None:
+                return
+            closes = _week_close(F.col("week_start"), lateness_days)
+            newly_closed = current_weekly_role_counts(spark, out_dir, lateness_days=lateness_days, keep_arrival=True).filter(
+                (closes <= F.lit(clock)) & ((closes > F.lit(prev)) if prev is not None else F.lit(True))
+            )
+            corrected = batch.filter((closes <= F.lit(prev)) if prev is not None else F.lit(False))
+            sinks.write_batch(newly_closed.unionByName(corrected), emitted_dir, batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(counts, handle, os.path.join(out_dir, "_checkpoint"), "update", available_now)
 
 
-def current_weekly_role_counts(spark: SparkSession, out_dir: str, closed_only: bool = False, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+CLOCK_SCHEMA = StructType([StructField("clock", TimestampType())])
+
+
+def current_weekly_role_counts(spark: SparkSession, out_dir: str, closed_only: bool = False, lateness_days: int = LATENESS_DAYS, keep_arrival: bool = False) -> DataFrame:
     """Current weekly counts per (role, week).
 
     With ``closed_only``, only weeks whose allowance has passed on the stream's own clock - the
@@ -156,9 +188,13 @@ def current_weekly_role_counts(spark: SparkSession, out_dir: str, closed_only: b
     cur = sinks.read_latest(spark, os.path.join(out_dir, "log"), ["job_role", "week_start"], WEEKLY_SCHEMA)
     if closed_only:
         clock = cur.select(F.max("last_arrival")).scalar()
-        closes = F.col("week_start").cast("timestamp") + F.expr(f"INTERVAL {7 + lateness_days} DAYS")
-        cur = cur.filter(closes <= clock)
-    return cur.drop("last_arrival")
+        cur = cur.filter(_week_close(F.col("week_start"), lateness_days) <= clock)
+    return cur if keep_arrival else cur.drop("last_arrival")
+
+
+def emitted_weekly_role_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Weeks as the stream emitted them once closed, with late corrections applied."""
+    return sinks.read_latest(spark, os.path.join(out_dir, "emitted"), ["job_role", "week_start"], WEEKLY_SCHEMA).drop("last_arrival")
 
 
 # --- running skill frequency ---------------------------------------------------------------------

@@ -95,23 +95,34 @@ def jobs_weekly(spark, base):
     return ingest.streaming_weekly_role_counts_job(spark, base).collect()
 
 
-def test_closed_weeks_follow_the_arrival_clock(spark, scratch_dir):
+def test_weeks_are_emitted_once_closed(spark, scratch_dir):
     import datetime as dt
 
     from pyspark.sql import functions as F
 
+    raw = read_table(spark, data_dir("odd"), "job_postings")
     cutoff = dt.datetime(2024, 4, 1)
-    raw = read_table(spark, data_dir("odd"), "job_postings").filter(F.col("last_processed_time") < F.lit(cutoff))
+    early = raw.filter(F.col("last_processed_time") < F.lit(cutoff))
+    late = raw.filter(~(F.col("last_processed_time") < F.lit(cutoff)))
     src = os.path.join(scratch_dir, "src")
-    raw.coalesce(1).write.parquet(os.path.join(scratch_dir, "stage"))
     os.makedirs(src)
-    _drop(spark, os.path.join(scratch_dir, "stage"), src, "job_postings", 0)
+    for i, part in enumerate([early, late]):
+        part.coalesce(1).write.parquet(os.path.join(scratch_dir, f"stage{i}"))
     out = os.path.join(scratch_dir, "weekly")
+    _drop(spark, os.path.join(scratch_dir, "stage0"), src, "job_postings", 0)
     ingest.start_weekly_role_counts(spark, src, out).awaitTermination()
     every = ingest.current_weekly_role_counts(spark, out).collect()
     closed = ingest.current_weekly_role_counts(spark, out, closed_only=True).collect()
-    clock = raw.agg(F.max("last_processed_time")).first()[0]
+    emitted = ingest.emitted_weekly_role_counts(spark, out).collect()
+    clock = early.agg(F.max("last_processed_time")).first()[0]
     assert 0 < len(closed) < len(every)
     for r in every:
         closes = dt.datetime.combine(r.week_start, dt.time()) + dt.timedelta(days=21)
         assert (r in closed) == (closes <= clock)
+    assert sorted(emitted) == sorted(closed)
+    # The rest of the feed arrives after a restart: every week closes, late rows are corrected.
+    _drop(spark, os.path.join(scratch_dir, "stage1"), src, "job_postings", 1)
+    ingest.start_weekly_role_counts(spark, src, out).awaitTermination()
+    final = sorted(ingest.current_weekly_role_counts(spark, out).collect())
+    assert sorted(ingest.emitted_weekly_role_counts(spark, out).collect()) == final
+    assert sorted(jobs_weekly(spark, data_dir("odd"))) == final
