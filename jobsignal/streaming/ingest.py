@@ -23,7 +23,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from .. import schemas
 from ..operators.postings import clean_postings, rejected_postings
 from ..operators.skills import clean_skill_tokens, linked_skill_rows
-from ..session import new_run_dir
+from ..session import checkpoint_root, new_run_dir
 from ..sources.feeds import read_table
 from . import sinks
 
@@ -203,9 +203,15 @@ SKILL_COUNT_SCHEMA = StructType([StructField("skill", StringType()), StructField
 
 
 def start_skill_frequency(spark: SparkSession, source_dir: str, postings: DataFrame, out_dir: str, files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Running counts of cleaned skills; skill rows join the (static) cleaned postings by link."""
+    """Running counts of cleaned skills; skill rows join the (static) cleaned postings by link.
+
+    The distinct links of the cleaned postings are computed once and checkpointed before the
+    stream starts, so each micro-batch joins stored links instead of re-cleaning the feed.
+    """
+    checkpoint_root(spark)
+    links = clean_postings(postings).select("job_link").distinct().checkpoint(eager=True)
     skills = read_feed_stream(spark, source_dir, "job_skills", files_per_trigger)
-    tokens = clean_skill_tokens(linked_skill_rows(skills, clean_postings(postings)))
+    tokens = clean_skill_tokens(linked_skill_rows(skills, links))
     counts = tokens.groupBy("skill").agg(F.count(F.lit(1)).alias("skill_count"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
