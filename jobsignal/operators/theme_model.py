@@ -32,7 +32,7 @@ NGRAM_MAX = 5
 MIN_DOC_FREQ = 2
 REG_PARAM = 1e-3
 MAX_ITER = 200
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
 TRAIN_PARTITIONS = 4
 
 
