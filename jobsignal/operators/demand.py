@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.numeric import round_half_even
+
 TOP_SKILLS = 10
 
 
@@ -52,3 +54,32 @@ def role_top_skills(tokens: DataFrame, clean: DataFrame, ranked: DataFrame, n: i
         .agg(F.sum("n").cast("bigint").alias("mentions"))
     )
     return _top_per_group(counts, "job_role", n).select("job_role", "skill", "mentions", "rank")
+
+
+def company_concentration(clean: DataFrame, top: int = 3) -> DataFrame:
+    """Per role, how concentrated its postings are among employers.
+
+    volume and companies (distinct, 'Unknown' counts as one); top1_share and top_share (the ``top``
+    largest employers' share of the volume); hhi, the Herfindahl index (sum of squared employer
+    shares, 1.0 when one employer posts everything). Postings are counted per (role, company)
+    first, a partial aggregation that absorbs a hot employer; the top employers per role come from
+    a window group limit, the index from one more aggregation - no per-role list is collected.
+    """
+    per = clean.groupBy(F.col("search_position").alias("job_role"), "company").agg(F.count(F.lit(1)).alias("n"))
+    stats = per.groupBy("job_role").agg(
+        F.sum("n").cast("bigint").alias("volume"),
+        F.count(F.lit(1)).alias("companies"),
+        F.max("n").alias("_top1"),
+        F.sum(F.col("n") * F.col("n")).alias("_sq"),
+    )
+    rank = F.row_number().over(Window.partitionBy("job_role").orderBy(F.col("n").desc(), F.col("company")))
+    tops = per.withColumn("_r", rank).filter(F.col("_r") <= top).groupBy("job_role").agg(F.sum("n").alias("_topn"))
+    vol = F.col("volume").cast("double")
+    return stats.join(tops, "job_role").select(
+        "job_role",
+        "volume",
+        "companies",
+        round_half_even(F.col("_top1") / vol, 4).alias("top1_share"),
+        round_half_even(F.col("_topn") / vol, 4).alias("top_share"),
+        round_half_even(F.col("_sq") / (vol * vol), 4).alias("hhi"),
+    )

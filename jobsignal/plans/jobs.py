@@ -428,3 +428,8 @@ def role_top_skills(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most mentioned skills of each ranked role."""
     t = JobTables(spark, base_dir)
     return demand.role_top_skills(t.tokens, t.clean, t.ranked)
+
+
+def company_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employer concentration of every role: top-1 and top-3 employer shares, Herfindahl index."""
+    return demand.company_concentration(JobTables(spark, base_dir).clean)

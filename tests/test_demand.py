@@ -48,3 +48,20 @@ def test_state_and_role_demand(spark):
     for r in demand.role_top_skills(t.tokens, t.clean, t.ranked).collect():
         got[r.job_role].append((r.skill, r.mentions, r.rank))
     assert {k: sorted(v, key=lambda x: x[2]) for k, v in got.items()} == _top(by_role)
+
+
+def test_company_concentration_brute_force(spark):
+    t = JobTables(spark, data_dir("odd"))
+    per = defaultdict(Counter)
+    for r in t.clean.select("search_position", "company").collect():
+        per[r.search_position][r.company] += 1
+    got = {r.job_role: r for r in demand.company_concentration(t.clean).collect()}
+    assert set(got) == set(per)
+    for role, c in per.items():
+        vol = sum(c.values())
+        counts = sorted(c.values(), reverse=True)
+        r = got[role]
+        assert (r.volume, r.companies) == (vol, len(c))
+        assert r.top1_share == round(counts[0] / vol, 4)
+        assert r.top_share == round(sum(counts[:3]) / vol, 4)
+        assert abs(r.hhi - round(sum(x * x for x in counts) / vol**2, 4)) < 1e-12
