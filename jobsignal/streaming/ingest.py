@@ -3,7 +3,7 @@
 Sources are folders into which the scraper drops parquet files (``job_postings*.parquet``,
 ``job_skills*.parquet``); each stream reads them with the explicit feed schema and records its
 progress in a checkpoint folder, so a restarted job resumes where it stopped. Sinks are the
-idempotent batch folders of ``sinks``.
+replay-safe append logs of ``sinks`` or Spark's exactly-once file sink.
 
 Running counts use Spark's stateful streaming aggregation in update mode: each micro-batch emits
 only the keys it changed, which are appended to an upsert log; the current table is the latest row
@@ -47,19 +47,44 @@ def _start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint:
 # --- postings ingest ---------------------------------------------------------------------------
 
 
-def start_postings_ingest(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Clean arriving postings into ``out_dir/clean``; quarantine dropped rows in ``out_dir/quarantine``."""
+class StreamGroup:
+    """Several streaming queries over one source that run and stop together."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            sinks.write_batch(clean_postings(batch), os.path.join(out_dir, "clean"), batch_id)
-            sinks.write_batch(rejected_postings(batch), os.path.join(out_dir, "quarantine"), batch_id)
-        finally:
-            batch.unpersist()
+    def __init__(self, queries: list[StreamingQuery]):
+        self.queries = queries
+
+    def awaitTermination(self) -> None:
+        for q in self.queries:
+            q.awaitTermination()
+
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
 
-    stream = read_feed_stream(spark, source_dir, "job_postings", files_per_trigger)
-    return _start(stream, handle, os.path.join(out_dir, "_checkpoint"), "append", available_now)
+    def exception(self):
+        return next((q.exception() for q in self.queries if q.exception() is not None), None)
+
+
+def start_postings_ingest(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int | None = None, available_now: bool = True) -> StreamGroup:
+    """Clean arriving postings into ``out_dir/clean``; quarantine dropped rows in ``out_dir/quarantine``.
+
+    Each output is its own query with Spark's parquet file sink, whose metadata log commits every
+    micro-batch exactly once: after a restart the source resumes from the checkpoint and a replayed
+    batch does not add its files twice.
+    """
+
+    def sink(df: DataFrame, name: str) -> StreamingQuery:
+        w = (
+            df.writeStream.format("parquet")
+            .option("path", os.path.join(out_dir, name))
+            .option("checkpointLocation", os.path.join(out_dir, "_checkpoint", name))
+            .outputMode("append")
+        )
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+        return w.start()
+
+    raw = read_feed_stream(spark, source_dir, "job_postings", files_per_trigger)
+    return StreamGroup([sink(clean_postings(raw), "clean"), sink(rejected_postings(raw), "quarantine")])
 
 
 CLEAN_SCHEMA = StructType(
@@ -70,12 +95,12 @@ CLEAN_SCHEMA = StructType(
 
 
 def ingested_clean(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.read_appended(spark, os.path.join(out_dir, "clean"), CLEAN_SCHEMA)
+    return sinks.read_file_sink(spark, os.path.join(out_dir, "clean"), CLEAN_SCHEMA)
 
 
 def ingested_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = StructType(schemas.JOB_POSTINGS.fields + [StructField("reject_reason", StringType())])
-    return sinks.read_appended(spark, os.path.join(out_dir, "quarantine"), schema)
+    return sinks.read_file_sink(spark, os.path.join(out_dir, "quarantine"), schema)
 
 
 # --- running role volume -----------------------------------------------------------------------
@@ -97,7 +122,7 @@ def start_role_volume(spark: SparkSession, source_dir: str, out_dir: str, files_
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, os.path.join(out_dir, "log"), batch_id)
+        sinks.append_batch(batch, os.path.join(out_dir, "log"), batch_id)
 
     return _start(counts, handle, os.path.join(out_dir, "_checkpoint"), "update", available_now)
 
@@ -141,7 +166,7 @@ def start_weekly_role_counts(spark: SparkSession, source_dir: str, out_dir: str,
     later reads prune), advances the stream's arrival clock - the latest processing time seen,
     stored per batch in ``clock`` - and emits into ``emitted`` the weeks whose allowance the clock
     has just passed, plus corrected rows of weeks closed earlier that received late rows. A
-    replayed batch recomputes the same clock and overwrites the same folders.
+    replayed batch recomputes the same clock and appends identical rows, which readers collapse.
     """
     raw = read_feed_stream(spark, source_dir, "job_postings", files_per_trigger)
     rows = with_lateness(clean_postings(raw, keep_processed_time=True), lateness_days)
@@ -155,12 +180,12 @@ def start_weekly_role_counts(spark: SparkSession, source_dir: str, out_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.write.mode("overwrite").partitionBy("week_start").parquet(os.path.join(log_dir, f"{sinks.BATCH_COLUMN}={batch_id}"))
-            clocks = sinks.read_appended_with_batch(spark, clock_dir, CLOCK_SCHEMA)
+            sinks.append_batch(batch, log_dir, batch_id, partition_by=["week_start"])
+            clocks = sinks.read_log(spark, clock_dir, CLOCK_SCHEMA)
             prev = clocks.filter(F.col(sinks.BATCH_COLUMN) < batch_id).select(F.max("clock")).first()[0]
             now = batch.select(F.max("last_arrival")).first()[0]
             clock = max(c for c in (prev, now) if c is not None) if (prev or now) else None
-            sinks.write_batch(spark.createDataFrame([(clock,)], CLOCK_SCHEMA), clock_dir, batch_id)
+            sinks.append_batch(spark.createDataFrame([(clock,)], CLOCK_SCHEMA), clock_dir, batch_id)
             if clock is None:
                 return
             closes = _week_close(F.col("week_start"), lateness_days)
@@ -168,7 +193,7 @@ def start_weekly_role_counts(spark: SparkSession, source_dir: str, out_dir: str,
                 (closes <= F.lit(clock)) & ((closes > F.lit(prev)) if prev is not None else F.lit(True))
             )
             corrected = batch.filter((closes <= F.lit(prev)) if prev is not None else F.lit(False))
-            sinks.write_batch(newly_closed.unionByName(corrected), emitted_dir, batch_id)
+            sinks.append_batch(newly_closed.unionByName(corrected), emitted_dir, batch_id)
         finally:
             batch.unpersist()
 
@@ -215,7 +240,7 @@ def start_skill_frequency(spark: SparkSession, source_dir: str, postings: DataFr
     counts = tokens.groupBy("skill").agg(F.count(F.lit(1)).alias("skill_count"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, os.path.join(out_dir, "log"), batch_id)
+        sinks.append_batch(batch, os.path.join(out_dir, "log"), batch_id)
 
     return _start(counts, handle, os.path.join(out_dir, "_checkpoint"), "update", available_now)
 

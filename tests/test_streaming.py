@@ -48,14 +48,15 @@ def test_ingest_resumes_without_loss_or_repeat(spark, scratch_dir):
     assert norm_rows(ingest.ingested_quarantine(spark, out).collect()) == norm_rows(postings.rejected_postings(raw).collect())
 
 
-def test_replayed_batch_is_written_once(spark, scratch_dir):
+def test_replayed_batch_is_read_once(spark, scratch_dir):
     from jobsignal.streaming import sinks
 
     df = spark.createDataFrame([("a", 1)], "k string, v int")
     table = os.path.join(scratch_dir, "t")
-    sinks.write_batch(df, table, 0)
-    sinks.write_batch(df, table, 0)
-    assert sinks.read_appended(spark, table, df.schema).count() == 1
+    sinks.append_batch(df, table, 0)
+    sinks.append_batch(df, table, 0)
+    sinks.append_batch(spark.createDataFrame([("a", 2)], "k string, v int"), table, 1)
+    assert [tuple(r) for r in sinks.read_latest(spark, table, ["k"], df.schema).collect()] == [("a", 2)]
 
 
 def test_running_counts_equal_batch(spark, scratch_dir):
