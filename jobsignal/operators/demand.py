@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_even
+from .topics import window_flags
 
 TOP_SKILLS = 10
 
@@ -83,3 +84,41 @@ def company_concentration(clean: DataFrame, top: int = 3) -> DataFrame:
         round_half_even(F.col("_topn") / vol, 4).alias("top_share"),
         round_half_even(F.col("_sq") / (vol * vol), 4).alias("hhi"),
     )
+
+
+def role_skill_gap(tokens: DataFrame, clean: DataFrame, ranked: DataFrame, n: int = TOP_SKILLS) -> DataFrame:
+    """Per ranked role, the ``n`` skills whose share of skill mentions rose most between the two
+    latest 30-day windows (the windows of the 30-day trend), the skill-level view of that trend.
+
+    share_recent / share_before = the skill's mentions over all mentions of the role's postings
+    first seen in that window (0 when absent); share_change = their difference.
+    """
+    flagged = window_flags(clean).join(ranked.select(F.col("job_role").alias("search_position")), "search_position", "left_semi")
+    link_windows = (
+        flagged.select(
+            "job_link",
+            F.col("search_position").alias("job_role"),
+            F.when(F.col("_w1"), F.lit(1)).when(F.col("_w0"), F.lit(0)).alias("window"),
+        )
+        .filter(F.col("window").isNotNull())
+        .distinct()
+    )
+    mentions = (
+        _per_link(tokens)
+        .join(link_windows, "job_link")
+        .groupBy("job_role", "skill")
+        .agg(
+            F.sum(F.when(F.col("window") == 1, F.col("n")).otherwise(0)).alias("m1"),
+            F.sum(F.when(F.col("window") == 0, F.col("n")).otherwise(0)).alias("m0"),
+        )
+    )
+    role = Window.partitionBy("job_role")
+    t1, t0 = F.sum("m1").over(role), F.sum("m0").over(role)
+    shares = mentions.select(
+        "job_role",
+        "skill",
+        round_half_even(F.when(t1 > 0, F.col("m1") / t1).otherwise(F.lit(0.0)), 4).alias("share_recent"),
+        round_half_even(F.when(t0 > 0, F.col("m0") / t0).otherwise(F.lit(0.0)), 4).alias("share_before"),
+    ).withColumn("share_change", round_half_even(F.col("share_recent") - F.col("share_before"), 4))
+    rank = F.row_number().over(Window.partitionBy("job_role").orderBy(F.col("share_change").desc(), F.col("skill")))
+    return shares.withColumn("rank", rank.cast("bigint")).filter(F.col("rank") <= n)

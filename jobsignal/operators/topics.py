@@ -68,6 +68,11 @@ def _window_flags(clean: DataFrame) -> DataFrame:
     ).drop("_age")
 
 
+def window_flags(clean: DataFrame) -> DataFrame:
+    """Cleaned postings with ``_w1`` (last 30 days) and ``_w0`` (the 30 days before) flags."""
+    return _window_flags(clean)
+
+
 def _trend(c1: Column, c0: Column) -> Column:
     """c1 - c0 when the role appears in both windows, else 0 (a role new to the last window gets 0)."""
     return F.when((c1 > 0) & (c0 > 0), (c1 - c0).cast("double")).otherwise(F.lit(0.0))

@@ -433,3 +433,9 @@ def role_top_skills(spark: SparkSession, base_dir: str) -> DataFrame:
 def company_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Employer concentration of every role: top-1 and top-3 employer shares, Herfindahl index."""
     return demand.company_concentration(JobTables(spark, base_dir).clean)
+
+
+def role_skill_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ranked role, the ten skills whose share of mentions rose most in the last 30 days."""
+    t = JobTables(spark, base_dir)
+    return demand.role_skill_gap(t.tokens, t.clean, t.ranked)

@@ -65,3 +65,44 @@ def test_company_concentration_brute_force(spark):
         assert r.top1_share == round(counts[0] / vol, 4)
         assert r.top_share == round(sum(counts[:3]) / vol, 4)
         assert abs(r.hhi - round(sum(x * x for x in counts) / vol**2, 4)) < 1e-12
+
+
+def test_role_skill_gap_brute_force(spark):
+    import datetime as dt
+
+    t = JobTables(spark, data_dir("odd"), min_volume=40)
+    roles = {r.job_role for r in t.ranked.collect()}
+    clean = t.clean.collect()
+    anchor = max(r.first_seen for r in clean if r.first_seen is not None)
+    span = dt.timedelta(days=30)
+    link_windows = set()
+    for r in clean:
+        if r.search_position in roles and r.first_seen is not None:
+            if r.first_seen >= anchor - span:
+                link_windows.add((r.job_link, r.search_position, 1))
+            elif r.first_seen >= anchor - 2 * span:
+                link_windows.add((r.job_link, r.search_position, 0))
+    by_link = defaultdict(list)
+    for link, role, w in link_windows:
+        by_link[link].append((role, w))
+    m = defaultdict(lambda: [0, 0])
+    for r in t.tokens.collect():
+        for role, w in by_link.get(r.job_link, ()):
+            m[(role, r.skill)][w] += 1
+    tot = defaultdict(lambda: [0, 0])
+    for (role, _), (m0, m1) in m.items():
+        tot[role][0] += m0
+        tot[role][1] += m1
+    want = defaultdict(list)
+    for (role, skill), (m0, m1) in m.items():
+        s1 = round(m1 / tot[role][1], 4) if tot[role][1] else 0.0
+        s0 = round(m0 / tot[role][0], 4) if tot[role][0] else 0.0
+        want[role].append((-round(s1 - s0, 4), skill, s1, s0))
+    got = defaultdict(list)
+    for r in demand.role_skill_gap(t.tokens, t.clean, t.ranked).collect():
+        got[r.job_role].append((r.rank, r.skill, r.share_recent, r.share_before, r.share_change))
+    assert set(got) == set(want)
+    for role, rows in want.items():
+        top = sorted(rows)[:10]
+        expect = [(i + 1, skill, s1, s0, -neg) for i, (neg, skill, s1, s0) in enumerate(top)]
+        assert sorted(got[role]) == expect
