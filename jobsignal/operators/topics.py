@@ -187,15 +187,17 @@ def picked_link_roles(first_links: DataFrame) -> DataFrame:
     return first_links.groupBy("job_link").agg(F.max("job_role").alias("job_role"))
 
 
-def role_skill_mentions(linked_skills: DataFrame, first_links: DataFrame) -> DataFrame:
+def role_skill_mentions(linked_skills: DataFrame, first_links: DataFrame, count_missing_cells: bool = True) -> DataFrame:
     """Mentions per (role, token) over the skill rows of each role's picked links.
 
-    A row whose cell is missing text counts one mention with a null token (themed as
-    ``OTHER_THEME``). Tokens are aggregated before theming so themes are computed per distinct
+    With ``count_missing_cells`` (the published behaviour), a row whose cell is missing text
+    counts one mention with a null token, themed as ``OTHER_THEME``; without it such rows add
+    nothing. Tokens are aggregated before theming so themes are computed per distinct
     (role, token), not per mention.
     """
     rows = linked_skills.join(picked_link_roles(first_links), "job_link", "inner")
-    toks = F.when(is_na_text(F.col("job_skills")), F.array(F.lit(None).cast("string"))).otherwise(cell_tokens(F.col("job_skills")))
+    missing = F.array(F.lit(None).cast("string")) if count_missing_cells else F.array().cast("array<string>")
+    toks = F.when(is_na_text(F.col("job_skills")), missing).otherwise(cell_tokens(F.col("job_skills")))
     return (
         rows.select("job_role", F.explode(toks).alias("token"))
         .groupBy("job_role", "token")

@@ -99,7 +99,10 @@ class JobTables:
 
     @cached_property
     def first_links(self) -> DataFrame:
-        return topics.first_links_per_role(self.clean, self.ranked, self.max_links)
+        # One hash bucket per shuffle partition (at least the default), so a hot role's first
+        # stage spreads over as many tasks as the cluster is configured to shuffle into.
+        buckets = max(topics.LINK_BUCKETS, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return topics.first_links_per_role(self.clean, self.ranked, self.max_links, buckets)
 
     @cached_property
     def role_mentions(self) -> DataFrame:
