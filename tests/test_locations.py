@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from jobsignal.functions.location import GeoAreas
@@ -74,3 +76,25 @@ def test_toplists_follow_counts(spark):
     states = parsed.filter("state != ''").groupBy("state").count().collect()
     top = sorted(((-r["count"], r.state) for r in states))[:25]
     assert sorted((-r.volume, r.name) for r in out if r.location_type == "state") == top
+
+
+_AREAS = GeoAreas({
+    "us_state": ("Texas", "New York"), "us_state_code": ("TX", "NY"), "ca_province": ("Ontario",),
+    "au_state": ("Victoria",), "uk_nation": ("Wales",),
+})
+_COUNTRIES = {"United States", "Canada", "Unknown"}
+# Made-up location tokens mixing region names, codes, countries, junk and odd spacing.
+_TOKENS = ["Austin", "Texas", "tx", "TX", "New  York", "Ontario", "Victoria", "Wales", "Canada", "United States",
+           "Unknown", "nan", "None", " ", "", "Metro Area", " Toronto"]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(_TOKENS), min_size=0, max_size=4), min_size=1, max_size=60))
+def test_parse_property(spark, token_lists):
+    locs = [",".join(t) for t in token_lists]
+    rows = [(f"l{i}", loc, c) for i, (loc, c) in enumerate(zip(locs, sorted(_COUNTRIES) * 30))]
+    df = spark.createDataFrame(rows, "job_link string, job_location string, search_country string")
+    countries = {r[2] for r in rows}
+    got = {r.job_link: (r.city, r.state, r.country) for r in locations.parse_job_locations(df, _AREAS).collect()}
+    for link, loc, _ in rows:
+        assert got[link] == brute_parse(loc, countries, _AREAS.names), loc
