@@ -438,6 +438,30 @@ POSTING_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
 )
 
 
+def _seeded_ranks(top_n: int) -> str:
+    return f"""{_BASE},
+ranks AS (
+  SELECT skill, count(*) AS skill_count, row_number() OVER (ORDER BY count(*) DESC, skill) AS rank
+  FROM tokens GROUP BY skill
+),
+hits AS (
+  SELECT r.skill, k.theme, row_number() OVER (PARTITION BY r.skill ORDER BY k.theme_order, k.keyword_order) AS h
+  FROM ranks r JOIN theme_keywords k ON contains(r.skill, k.keyword)
+  WHERE r.rank <= {top_n}
+),
+seeded AS (
+  SELECT r.skill, r.skill_count, h.theme FROM ranks r JOIN hits h ON h.skill = r.skill AND h.h = 1
+  WHERE r.rank <= {top_n}
+)"""
+
+
+SKILL_THEME_TRAINING_SET_SQL = f"""{_seeded_ranks(8000)}
+SELECT skill, skill_count, theme AS seed_theme FROM seeded"""
+
+SKILL_THEME_RULE_ROWS_SQL = f"""{_seeded_ranks(5000)}
+SELECT skill, skill_count, theme AS rule_theme, theme AS ml_theme, 1.0 AS ml_confidence FROM seeded"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Query name -> SQL, for every job whose result the SQL above states."""
     return {
@@ -478,4 +502,6 @@ def all_reference_sql() -> dict[str, str]:
         "parse_job_locations": PARSE_JOB_LOCATIONS_SQL,
         "location_toplists": LOCATION_TOPLISTS_SQL,
         "posting_quality_profile": POSTING_QUALITY_PROFILE_SQL,
+        "skill_theme_training_set": SKILL_THEME_TRAINING_SET_SQL,
+        "skill_theme_rule_rows": SKILL_THEME_RULE_ROWS_SQL,
     }
