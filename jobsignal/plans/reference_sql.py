@@ -462,6 +462,58 @@ SKILL_THEME_RULE_ROWS_SQL = f"""{_seeded_ranks(5000)}
 SELECT skill, skill_count, theme AS rule_theme, theme AS ml_theme, 1.0 AS ml_confidence FROM seeded"""
 
 
+def _ranked(min_volume: int) -> str:
+    return f"ranked AS ({score_topics_sql(min_volume)})"
+
+
+def ranking_totals_sql(min_volume: int = 2000) -> str:
+    return f"""WITH {_ranked(min_volume)}
+SELECT coalesce(sum(volume), 0) AS total_jobs, count(*) AS total_topics,
+       count(*) FILTER (WHERE opportunity_label = 'High Opportunity') AS high_opp,
+       count(*) FILTER (WHERE opportunity_label = 'Emerging') AS emerging,
+       count(*) FILTER (WHERE opportunity_label = 'Saturated') AS saturated
+FROM ranked"""
+
+
+def top_topics_by_score_sql(min_volume: int = 2000, n: int = 50) -> str:
+    return f"""WITH {_ranked(min_volume)}
+SELECT job_role, course_opportunity_score, opportunity_label FROM ranked
+ORDER BY course_opportunity_score DESC, job_role LIMIT {n}"""
+
+
+def volume_vs_salary_sql(min_volume: int = 2000) -> str:
+    return f"""WITH {_ranked(min_volume)}
+SELECT job_role, volume, salary_proxy, breadth_score, opportunity_label FROM ranked
+ORDER BY volume DESC, job_role LIMIT 100"""
+
+
+def trend_leaders_sql(min_volume: int = 2000, n: int = 50) -> str:
+    return f"""WITH {_ranked(min_volume)}
+SELECT job_role, trend_30d FROM ranked ORDER BY trend_30d DESC, job_role LIMIT {n}"""
+
+
+def label_rollup_sql(min_volume: int = 2000) -> str:
+    return f"""WITH {_ranked(min_volume)}
+SELECT opportunity_label, count(*) AS n_topics, round(avg(course_opportunity_score), 1) AS avg_score,
+       sum(volume) AS total_postings
+FROM ranked GROUP BY opportunity_label"""
+
+
+def topic_breakdown_sql(dimension: str, min_volume: int = 2000) -> str:
+    return f"""{_BASE}, {_ranked(min_volume)}
+SELECT search_position AS job_role, {dimension}, count(*) AS volume FROM clean
+WHERE search_position IN (SELECT job_role FROM ranked) GROUP BY 1, 2"""
+
+
+def first_links_per_role_sql(min_volume: int = 2000, max_links: int = 2000) -> str:
+    return f"""{_BASE}, {_ranked(min_volume)}
+SELECT job_role, job_link FROM (
+  SELECT search_position AS job_role, job_link,
+         row_number() OVER (PARTITION BY search_position ORDER BY job_link) AS slot
+  FROM clean WHERE search_position IN (SELECT job_role FROM ranked)
+) WHERE slot <= {max_links}"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Query name -> SQL, for every job whose result the SQL above states."""
     return {
@@ -504,4 +556,12 @@ def all_reference_sql() -> dict[str, str]:
         "posting_quality_profile": POSTING_QUALITY_PROFILE_SQL,
         "skill_theme_training_set": SKILL_THEME_TRAINING_SET_SQL,
         "skill_theme_rule_rows": SKILL_THEME_RULE_ROWS_SQL,
+        "ranking_totals": ranking_totals_sql(),
+        "top_topics_by_score": top_topics_by_score_sql(),
+        "volume_vs_salary": volume_vs_salary_sql(),
+        "trend_leaders": trend_leaders_sql(),
+        "label_rollup": label_rollup_sql(),
+        "topic_country_volume": topic_breakdown_sql("search_country"),
+        "topic_type_volume": topic_breakdown_sql("job_type"),
+        "topic_level_volume": topic_breakdown_sql("job_level"),
     }

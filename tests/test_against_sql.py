@@ -34,3 +34,26 @@ def test_score_topics_with_low_floor(spark, folder):
     want = duck(base).execute(score_topics_sql(15)).fetchall()
     assert len(got) > 5
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_ranking_reports_with_low_floor(spark, folder):
+    from jobsignal.operators import reports, topics
+    from jobsignal.plans import reference_sql as R
+
+    base = data_dir(folder)
+    t = JobTables(spark, base, min_volume=15, max_links=30)
+    con = duck(base)
+    cases = [
+        (reports.ranking_totals(t.ranked), R.ranking_totals_sql(15), 0.0),
+        (reports.top_topics_by_score(t.ranked), R.top_topics_by_score_sql(15), 0.0),
+        (reports.volume_vs_salary(t.ranked), R.volume_vs_salary_sql(15), 0.0),
+        (reports.trend_leaders(t.ranked), R.trend_leaders_sql(15), 0.0),
+        (reports.label_rollup(t.ranked), R.label_rollup_sql(15), 0.1 + 1e-9),
+        (topics.topic_breakdown(t.clean, t.ranked, "search_country"), R.topic_breakdown_sql("search_country", 15), 0.0),
+        (topics.topic_breakdown(t.clean, t.ranked, "job_level"), R.topic_breakdown_sql("job_level", 15), 0.0),
+        (t.first_links.select("job_role", "job_link"), R.first_links_per_role_sql(15, 30), 0.0),
+    ]
+    assert t.ranked.count() > 5
+    for df, sql, tol in cases:
+        assert_same_rows(df.collect(), con.execute(sql).fetchall(), tol=tol)
