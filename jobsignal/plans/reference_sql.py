@@ -514,6 +514,29 @@ SELECT job_role, job_link FROM (
 ) WHERE slot <= {max_links}"""
 
 
+_RANKING_COLUMNS = "rank, job_role, course_opportunity_score, opportunity_label, volume, salary_proxy, breadth_score, trend_30d"
+
+
+def job_explorer_sql(min_volume: int = 2000, search: str = "", label: str = "All") -> str:
+    cond = ["TRUE"]
+    if search:
+        cond.append(f"lower(job_role) LIKE '%{search.lower()}%'")
+    if label != "All":
+        cond.append(f"opportunity_label = '{label}'")
+    return f"""WITH {_ranked(min_volume)}
+SELECT {_RANKING_COLUMNS} FROM ranked WHERE {' AND '.join(cond)} ORDER BY rank LIMIT 200"""
+
+
+def filtered_topic_rankings_sql(min_volume: int = 2000, label: str = "All", country: str = "All", top_n: int = 50) -> str:
+    cond = ["TRUE"]
+    if label != "All":
+        cond.append(f"opportunity_label = '{label}'")
+    if country != "All":
+        cond.append(f"job_role IN (SELECT search_position FROM merged WHERE search_country = '{country}')")
+    return f"""{_BASE}, {_ranked(min_volume)}
+SELECT {_RANKING_COLUMNS} FROM ranked WHERE {' AND '.join(cond)} ORDER BY rank LIMIT {top_n}"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Query name -> SQL, for every job whose result the SQL above states."""
     return {
@@ -564,4 +587,6 @@ def all_reference_sql() -> dict[str, str]:
         "topic_country_volume": topic_breakdown_sql("search_country"),
         "topic_type_volume": topic_breakdown_sql("job_type"),
         "topic_level_volume": topic_breakdown_sql("job_level"),
+        "job_explorer": job_explorer_sql(),
+        "filtered_topic_rankings": filtered_topic_rankings_sql(),
     }
