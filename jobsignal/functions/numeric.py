@@ -1,6 +1,12 @@
-"""Rounding of doubles by their exact binary value.
+"""Rounding of doubles half to even, in the two forms published figures use.
 
-Spark's ``bround`` rounds the shortest decimal text of a double, so 0.0075 (stored as
+``round_half_even`` judges the exact binary value (Python's ``round``): used for theme shares and
+trend figures. ``round_half_even_scaled`` scales in double arithmetic first and rounds the product
+half to even (numpy / pandas ``round``, SQL ``round_even``): used for opportunity scores and
+classifier confidences. They differ only when the scaled value lands on a .5 tie.
+
+
+Spark's ``bround`` on a fraction rounds the shortest decimal text of a double, so 0.0075 (stored as
 0.00749999...) becomes 0.008. Published scores, shares and trend figures are rounded half to even
 on the exact value instead (0.007), as Python's ``round`` and most SQL engines do. The expression
 below computes x * 10^n together with its exact rounding error (Dekker's two-product with a
@@ -41,3 +47,13 @@ def round_half_even(x: Column, places: int) -> Column:
         .otherwise(F.lit(1.0))
     )
     return (fl + up) / s
+
+
+def round_half_even_scaled(x: Column, places: int) -> Column:
+    """Round ``x * 10^places`` (a double product) half to even, then scale back.
+
+    ``bround`` at scale 0 is exact here: a double that is not exactly k + 0.5 never prints as
+    k.5, so only true ties go to the even neighbour.
+    """
+    s = F.lit(float(10**places))
+    return F.bround(x * s, 0) / s

@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import round_half_even
+from ..functions.numeric import round_half_even_scaled
 from ..functions.text import normalise
 from ..functions.themes import OTHER_THEME, SeedKeywords, seed_theme
 
@@ -87,7 +87,7 @@ class ThemeModel:
         best = F.array_max(probs)
         names = F.array(*[F.lit(t) for t in self.themes])
         idx = F.array_position(probs, best).cast("int")
-        out = scored.withColumn("ml_theme", F.element_at(names, idx)).withColumn("ml_confidence", round_half_even(best, 4))
+        out = scored.withColumn("ml_theme", F.element_at(names, idx)).withColumn("ml_confidence", round_half_even_scaled(best, 4))
         return out.drop("_grams", "_tf", "_tfidf", "_features", "rawPrediction", "probability", "prediction")
 
 

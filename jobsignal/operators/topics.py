@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.lookup import broadcast_if_bounded
-from ..functions.numeric import round_half_even
+from ..functions.numeric import round_half_even, round_half_even_scaled
 from ..functions.themes import OTHER_THEME, SeedKeywords, seed_theme
 from ..functions.text import is_na_text
 from .skills import cell_tokens
@@ -136,7 +136,7 @@ def score_topics(clean: DataFrame, min_volume: int = MIN_VOLUME) -> DataFrame:
         .withColumn("salary_score", _minmax("salary_proxy"))
         .withColumn("breadth_score", sum((_minmax(c) * w for c, w in BREADTH_WEIGHTS.items()), F.lit(0.0)))
     )
-    score = round_half_even(sum((F.col(c) * w for c, w in SCORE_WEIGHTS.items()), F.lit(0.0)), 1)
+    score = round_half_even_scaled(sum((F.col(c) * w for c, w in SCORE_WEIGHTS.items()), F.lit(0.0)), 1)
     labelled = scored.withColumn("course_opportunity_score", score).withColumn(
         "opportunity_label", opportunity_label(F.col("course_opportunity_score"))
     )

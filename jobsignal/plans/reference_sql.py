@@ -537,6 +537,35 @@ def filtered_topic_rankings_sql(min_volume: int = 2000, label: str = "All", coun
 SELECT {_RANKING_COLUMNS} FROM ranked WHERE {' AND '.join(cond)} ORDER BY rank LIMIT {top_n}"""
 
 
+def topic_theme_mix_rules_sql(min_volume: int = 2000, max_links: int = 2000) -> str:
+    return f"""{_BASE}, {_ranked(min_volume)},
+firsts AS (
+  SELECT job_role, job_link FROM (
+    SELECT search_position AS job_role, job_link,
+           row_number() OVER (PARTITION BY search_position ORDER BY job_link) AS slot
+    FROM clean WHERE search_position IN (SELECT job_role FROM ranked)
+  ) WHERE slot <= {max_links}
+),
+owner AS (SELECT job_link, max(job_role) AS job_role FROM firsts GROUP BY job_link),
+seed AS (
+  SELECT skill, theme FROM (
+    SELECT d.skill, k.theme, row_number() OVER (PARTITION BY d.skill ORDER BY k.theme_order, k.keyword_order) AS h
+    FROM (SELECT DISTINCT skill FROM tokens) d JOIN theme_keywords k ON contains(d.skill, k.keyword)
+  ) WHERE h = 1
+),
+mentions AS (
+  SELECT o.job_role, coalesce(s.theme, 'Domain / Other') AS skill_theme
+  FROM tokens t JOIN owner o ON o.job_link = t.job_link LEFT JOIN seed s ON s.skill = t.skill
+  UNION ALL
+  SELECT o.job_role, 'Domain / Other' FROM skill_rows r JOIN owner o ON o.job_link = r.job_link
+  WHERE {_is_na('r.job_skills')}
+),
+counts AS (SELECT job_role, skill_theme, count(*) AS skill_mentions FROM mentions GROUP BY 1, 2)
+SELECT job_role, skill_theme, skill_mentions,
+       round_even(skill_mentions / sum(skill_mentions) OVER (PARTITION BY job_role), 4) AS share
+FROM counts"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Query name -> SQL, for every job whose result the SQL above states."""
     return {
@@ -589,4 +618,5 @@ def all_reference_sql() -> dict[str, str]:
         "topic_level_volume": topic_breakdown_sql("job_level"),
         "job_explorer": job_explorer_sql(),
         "filtered_topic_rankings": filtered_topic_rankings_sql(),
+        "topic_theme_mix_rules": topic_theme_mix_rules_sql(),
     }

@@ -53,6 +53,8 @@ def test_ranking_reports_with_low_floor(spark, folder):
         (topics.topic_breakdown(t.clean, t.ranked, "search_country"), R.topic_breakdown_sql("search_country", 15), 0.0),
         (topics.topic_breakdown(t.clean, t.ranked, "job_level"), R.topic_breakdown_sql("job_level", 15), 0.0),
         (t.first_links.select("job_role", "job_link"), R.first_links_per_role_sql(15, 30), 0.0),
+        # Shares are rounded on the exact binary value, which SQL cannot state; one unit allowed.
+        (topics.topic_theme_mix_rules(t.role_mentions, t.seeds), R.topic_theme_mix_rules_sql(15, 30), 1e-4 + 1e-12),
         (reports.job_explorer(t.ranked, search="nurse"), R.job_explorer_sql(15, search="nurse"), 0.0),
         (reports.job_explorer(t.ranked, label="Saturated"), R.job_explorer_sql(15, label="Saturated"), 0.0),
         (reports.filtered_topic_rankings(t.ranked, t.merged, country="Canada"), R.filtered_topic_rankings_sql(15, country="Canada"), 0.0),
