@@ -57,3 +57,10 @@ def round_half_even_scaled(x: Column, places: int) -> Column:
     """
     s = F.lit(float(10**places))
     return F.bround(x * s, 0) / s
+
+
+def round_half_up_scaled(x: Column, places: int) -> Column:
+    """Round ``x * 10^places`` (a double product) half away from zero, then scale back, as SQL
+    ``round`` does on doubles."""
+    s = F.lit(float(10**places))
+    return F.round(x * s, 0) / s

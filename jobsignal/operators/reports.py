@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.lookup import broadcast_if_bounded
+from ..functions.numeric import round_half_up_scaled
 from .common import top_k
 from .pairs import report_skill_pieces
 
@@ -236,7 +237,7 @@ def job_explorer(ranked: DataFrame, search: str = "", label: str = ALL, limit: i
 def label_rollup(ranked: DataFrame) -> DataFrame:
     return ranked.groupBy("opportunity_label").agg(
         F.count(F.lit(1)).alias("n_topics"),
-        F.round(F.avg("course_opportunity_score"), 1).alias("avg_score"),
+        round_half_up_scaled(F.avg("course_opportunity_score"), 1).alias("avg_score"),
         F.sum("volume").cast("bigint").alias("total_postings"),
     ).orderBy(F.col("avg_score").desc(), F.col("opportunity_label"))
 

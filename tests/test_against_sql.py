@@ -49,7 +49,7 @@ def test_ranking_reports_with_low_floor(spark, folder):
         (reports.top_topics_by_score(t.ranked), R.top_topics_by_score_sql(15), 0.0),
         (reports.volume_vs_salary(t.ranked), R.volume_vs_salary_sql(15), 0.0),
         (reports.trend_leaders(t.ranked), R.trend_leaders_sql(15), 0.0),
-        (reports.label_rollup(t.ranked), R.label_rollup_sql(15), 0.1 + 1e-9),
+        (reports.label_rollup(t.ranked), R.label_rollup_sql(15), 0.0),
         (topics.topic_breakdown(t.clean, t.ranked, "search_country"), R.topic_breakdown_sql("search_country", 15), 0.0),
         (topics.topic_breakdown(t.clean, t.ranked, "job_level"), R.topic_breakdown_sql("job_level", 15), 0.0),
         (t.first_links.select("job_role", "job_link"), R.first_links_per_role_sql(15, 30), 0.0),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import numpy as np
 
-from jobsignal.functions.numeric import round_half_even, round_half_even_scaled
+from jobsignal.functions.numeric import round_half_even, round_half_even_scaled, round_half_up_scaled
 from jobsignal.functions.text import WHITE_SPACE, normalise, utrim
 
 _WS_RUN = re.compile("[" + re.escape(WHITE_SPACE) + "]+")
@@ -58,3 +58,11 @@ def test_the_two_roundings_differ_on_a_binary_tie(spark):
     df = spark.createDataFrame([(14 / 320,)], "x double")
     r = df.select(round_half_even(F.col("x"), 4).alias("exact"), round_half_even_scaled(F.col("x"), 4).alias("scaled")).first()
     assert (r.exact, r.scaled) == (round(14 / 320, 4), float(np.round(14 / 320, 4))) == (0.0437, 0.0438)
+
+
+def test_half_up_scaled_on_ties(spark):
+    vals = [0.25, 12.65, -2.25, 45.35, 1.05]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    got = [r[0] for r in df.select(round_half_up_scaled(F.col("x"), 1)).collect()]
+    want = [float(np.sign(v) * np.floor(abs(v) * 10 + 0.5) / 10) for v in vals]
+    assert got == want
