@@ -15,6 +15,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.postings import LATEST_COLUMNS, clean_postings, merge_latest
 from ..schemas import JOB_POSTINGS
@@ -47,13 +48,14 @@ def append_record(spark: SparkSession, log_dir: str, record: dict) -> None:
 def latest_record(spark: SparkSession, log_dir: str) -> dict | None:
     """The record with the greatest ``version`` in a log folder, or None when there is none."""
     try:
-        rows = spark.read.text(log_dir).collect()
+        log = spark.read.text(log_dir)
     except Exception as e:
         if "PATH_NOT_FOUND" in str(e):
             return None
         raise
-    records = [json.loads(r["value"]) for r in rows if r["value"]]
-    return max(records, key=lambda r: r["version"]) if records else None
+    version = F.get_json_object(F.col("value"), "$.version")
+    rows = log.filter(version.isNotNull()).orderBy(version.desc()).limit(1).collect()
+    return json.loads(rows[0]["value"]) if rows else None
 
 
 class CurrentPostings:
