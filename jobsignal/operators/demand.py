@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_even
+from . import trend
 from .topics import window_flags
 
 TOP_SKILLS = 10
@@ -122,3 +123,33 @@ def role_skill_gap(tokens: DataFrame, clean: DataFrame, ranked: DataFrame, n: in
     ).withColumn("share_change", round_half_even(F.col("share_recent") - F.col("share_before"), 4))
     rank = F.row_number().over(Window.partitionBy("job_role").orderBy(F.col("share_change").desc(), F.col("skill")))
     return shares.withColumn("rank", rank.cast("bigint")).filter(F.col("rank") <= n)
+
+
+def skill_weekly_mentions(tokens: DataFrame, clean: DataFrame) -> DataFrame:
+    """Mentions per (skill, Monday of the week a posting was first seen), numbered per skill.
+
+    A link counts once per week it was seen in, however many posting rows repeat it.
+    """
+    link_weeks = (
+        clean.filter(F.col("first_seen").isNotNull())
+        .select("job_link", F.date_trunc("week", F.col("first_seen")).cast("date").alias("week_start"))
+        .distinct()
+    )
+    weekly = (
+        _per_link(tokens)
+        .join(link_weeks, "job_link")
+        .groupBy("skill", "week_start")
+        .agg(F.sum("n").cast("bigint").alias("mentions"))
+    )
+    idx = F.row_number().over(Window.partitionBy("skill").orderBy("week_start")) - 1
+    return weekly.withColumn("week_index", idx.cast("bigint"))
+
+
+def skill_trend_forecast(tokens: DataFrame, clean: DataFrame, forecast_weeks: int = trend.FORECAST_WEEKS) -> DataFrame:
+    """Weekly trend of each skill's mentions: slope, r2, forecast and label, fitted exactly like
+    the role trends (the series are handed to the same fit under the role column names)."""
+    weekly = skill_weekly_mentions(tokens, clean).select(
+        F.col("skill").alias("job_role"), "week_start", F.col("mentions").alias("postings"), "week_index"
+    )
+    fitted = trend.role_trend_forecast(weekly, forecast_weeks)
+    return fitted.withColumnRenamed("job_role", "skill")

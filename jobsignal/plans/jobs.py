@@ -439,3 +439,9 @@ def role_skill_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per ranked role, the ten skills whose share of mentions rose most in the last 30 days."""
     t = JobTables(spark, base_dir)
     return demand.role_skill_gap(t.tokens, t.clean, t.ranked)
+
+
+def skill_trend_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly mention trend, label and 8-week forecast of every cleaned skill."""
+    t = JobTables(spark, base_dir)
+    return demand.skill_trend_forecast(t.tokens, t.clean)

@@ -106,3 +106,31 @@ def test_role_skill_gap_brute_force(spark):
         top = sorted(rows)[:10]
         expect = [(i + 1, skill, s1, s0, -neg) for i, (neg, skill, s1, s0) in enumerate(top)]
         assert sorted(got[role]) == expect
+
+
+def test_skill_trend_forecast_brute_force(spark):
+    import datetime as dt
+
+    t = JobTables(spark, data_dir("odd"))
+    week = lambda ts: (ts - dt.timedelta(days=ts.weekday())).date()
+    link_weeks = {(r.job_link, week(r.first_seen)) for r in t.clean.collect() if r.first_seen is not None}
+    weeks_of = defaultdict(set)
+    for link, w in link_weeks:
+        weeks_of[link].add(w)
+    series = defaultdict(Counter)
+    for r in t.tokens.collect():
+        for w in weeks_of.get(r.job_link, ()):
+            series[r.skill][w] += 1
+    got = {r.skill: r for r in demand.skill_trend_forecast(t.tokens, t.clean).collect()}
+    assert set(got) == set(series)
+    for skill, c in series.items():
+        ys = [c[w] for w in sorted(c)]
+        r = got[skill]
+        if sum(ys) < 12 or len(ys) < 4:
+            assert r.trend_label == "Insufficient data" and r.trend_slope is None
+            continue
+        xs = list(range(len(ys)))
+        xm, ym = sum(xs) / len(xs), sum(ys) / len(ys)
+        b = sum((x - xm) * (y - ym) for x, y in zip(xs, ys)) / sum((x - xm) ** 2 for x in xs)
+        assert abs(r.trend_slope - round(b, 3)) <= 1e-3 + 1e-9
+        assert r.trend_label in {"Growing", "Declining", "Stable"}
