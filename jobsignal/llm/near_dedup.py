@@ -6,8 +6,8 @@ threshold. A table key joins two half keys, one from each of two small collectio
 in one with probability (1 - (1 - s**ROWS)**HALVES)**2, which is 0.998 at 0.8 and over 0.9999 at 0.9.
 
 Equal sets are one class from the start, so copies never form pairs. Half keys that only one class
-has are dropped before keys are formed. Members of a bucket are first compared with its smallest
-class; pairs of one bucket that are still in different components after that are then compared too,
+has are dropped before keys are formed. Members of a bucket are first compared with its most
+central class; pairs of one bucket that are still in different components after that are then compared too,
 so no link between components is missed and a large group of near copies does not turn into all its
 pairs. Every link is confirmed on the full shingle sets.
 
@@ -120,6 +120,18 @@ def _table_keys(classes: DataFrame) -> DataFrame:
     )
 
 
+def _leaders(keys: DataFrame) -> DataFrame:
+    """(bucket, b) with the class of each shared bucket that meets most others in all its buckets.
+
+    The text that a group's copies were made from resembles each of them more than they resemble
+    one another, and so meets most of them; compared with it, the group is linked at once.
+    """
+    shared = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("c")).filter("c > 1")
+    weights = keys.join(shared, "bucket").groupBy("class").agg(F.sum("c").alias("met"))
+    best = keys.join(shared, "bucket", "left_semi").join(weights, "class").groupBy("bucket").agg(F.max(F.struct("met", "class")).alias("best"))
+    return best.select("bucket", F.col("best.class").alias("b"))
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
@@ -139,7 +151,7 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int =
         signed.filter("n > 0").groupBy("class", "n").agg(F.min("key").alias("least"), F.first("hashes").alias("halves")), "shingle-classes"
     )
     keys = store(_table_keys(classes), "minhash-keys")
-    leaders = keys.groupBy("bucket").agg(F.min("class").alias("b"), F.count(F.lit(1)).alias("c")).filter("c > 1")
+    leaders = _leaders(keys)
     near = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
     sizes = classes.select(F.col("class").alias("b"), F.col("n").alias("m"))
     star = keys.join(leaders, "bucket").filter("class <> b").select(F.col("class").alias("a"), "b", "n").distinct()
