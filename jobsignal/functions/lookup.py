@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-# Row bound for a lookup table that is turned into literals or broadcast.
+# Row bound for a lookup table that is turned into literals.
 MAX_LOOKUP_ROWS = 10_000
 
 
@@ -19,12 +18,3 @@ def collect_bounded(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS, what: str =
     if len(rows) > max_rows:
         raise LookupTooLarge(f"{what} holds more than {max_rows} rows; refusing to collect it")
     return rows
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
-    """Hint a broadcast join when the table is proven to hold at most ``max_rows`` rows.
-
-    Larger tables are returned unchanged so the planner picks a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -19,10 +19,13 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_role_breadth(clean: DataFrame) -> DataFrame:
-    """Per role: exact volume and theta-sketch estimates of distinct companies and cities."""
+    """Per role: exact volume and theta-sketch estimates of distinct companies and cities.
+
+    Sketches skip empty texts, so a fixed sign is put before each value.
+    """
 
     def est(c: str) -> F.Column:
-        return F.expr(f"theta_sketch_estimate(theta_sketch_agg({c}, {THETA_LG_NOMINAL}))")
+        return F.expr(f"theta_sketch_estimate(theta_sketch_agg(concat('=', {c}), {THETA_LG_NOMINAL}))")
 
     return clean.groupBy(F.col("search_position").alias("job_role")).agg(
         F.count(F.lit(1)).alias("volume"),

@@ -72,7 +72,7 @@ def company_concentration(clean: DataFrame, top: int = 3) -> DataFrame:
         F.sum("n").cast("bigint").alias("volume"),
         F.count(F.lit(1)).alias("companies"),
         F.max("n").alias("_top1"),
-        F.sum(F.col("n") * F.col("n")).alias("_sq"),
+        F.sum(F.col("n").cast("double") * F.col("n")).alias("_sq"),
     )
     rank = F.row_number().over(Window.partitionBy("job_role").orderBy(F.col("n").desc(), F.col("company")))
     tops = per.withColumn("_r", rank).filter(F.col("_r") <= top).groupBy("job_role").agg(F.sum("n").alias("_topn"))

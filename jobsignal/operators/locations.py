@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.location import GeoAreas, location_tokens, parse_location
-from ..functions.lookup import broadcast_if_bounded
 from .common import top_k
 
 TOP_K = 25
@@ -19,7 +18,7 @@ TOP_K = 25
 
 def _known_countries(clean: DataFrame) -> DataFrame:
     countries = clean.select(F.col("search_country").alias("_last")).distinct().withColumn("_known", F.lit(True))
-    return broadcast_if_bounded(countries)
+    return countries
 
 
 def parse_locations(df: DataFrame, known_countries: DataFrame, areas: GeoAreas, location_col: str = "job_location") -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.lookup import broadcast_if_bounded
 from ..functions.text import is_na_text, normalise, split_commas
 from .postings import CLEAN_COLUMNS
 from .skills import is_kept_token
@@ -49,10 +48,10 @@ def posting_features(merged: DataFrame) -> DataFrame:
 def jobs_table(features: DataFrame, categories: DataFrame) -> DataFrame:
     """Postings with features and the theme category of their role.
 
-    ``categories`` has one row per distinct role; it is broadcast after its row count is checked,
-    so the postings are never shuffled for this join.
+    ``categories`` has one row per distinct role; adaptive execution broadcasts it when
+    its measured size allows.
     """
-    small = broadcast_if_bounded(categories.select("search_position", "category"))
+    small = categories.select("search_position", "category")
     return features.join(small, "search_position", "left").select(
         *features.columns, "category"
     )

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.lookup import broadcast_if_bounded
 from ..functions.numeric import round_half_up_scaled
 from .common import top_k
 from .pairs import report_skill_pieces
@@ -43,8 +42,7 @@ class DashboardFilter:
             cond = cond & (F.col("search_country") == F.lit(self.country))
         if self.date_range is not None:
             lo, hi = self.date_range
-            lo_ts = F.lit(dt.datetime.combine(lo, dt.time())).cast("timestamp")
-            hi_ts = F.lit(dt.datetime.combine(hi, dt.time())).cast("timestamp")
+            lo_ts, hi_ts = (F.lit(day).cast("timestamp") for day in (lo, hi))
             cond = cond & (F.col("first_seen") >= lo_ts) & (F.col("first_seen") <= hi_ts)
         return cond
 
@@ -261,7 +259,7 @@ def theme_mix_page(jobs: DataFrame, ranked: DataFrame, theme_map: DataFrame) ->
     to ranked roles with a non-empty skills string.
     """
     rows = jobs.filter(F.col("skills_norm").isNotNull() & (F.col("skills_norm") != "")).join(
-        broadcast_if_bounded(ranked.select(F.col("job_role").alias("search_position"))), "search_position", "left_semi"
+        ranked.select(F.col("job_role").alias("search_position")), "search_position", "left_semi"
     )
     pieces = F.transform(F.split(F.col("skills_norm"), ",", -1), lambda x: F.lower(F.trim(x)))
     tokens = rows.select(F.col("search_position").alias("job_role"), F.explode(pieces).alias("skill"))

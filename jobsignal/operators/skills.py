@@ -112,9 +112,9 @@ def posting_skill_lists_token(linked_skills: DataFrame) -> DataFrame:
 def noise_skill_flags(skills: DataFrame) -> DataFrame:
     """Every distinct normalised phrase of the skills feed with its occurrences and noise verdicts.
 
-    ``noise_rule`` names the first check of the full rule set that fires (null when kept);
-    ``core_noise`` is the compact rule used for counting. Phrases are aggregated first, so the
-    125-pattern regex runs once per distinct phrase, not once per occurrence.
+    ``noise_rule`` names the kind of noise by the full rule (null when kept); ``core_noise`` is the
+    compact rule used for counting. Phrases are aggregated first, so the rules run once per distinct
+    phrase, not once per occurrence.
     """
     phrases = (
         skills.filter(~is_na_text(F.col("job_skills")))

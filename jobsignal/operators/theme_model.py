@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StringIndexer
+from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, Normalizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,10 +103,13 @@ def train_theme_model(training_set: DataFrame) -> ThemeModel:
         .sortWithinPartitions("skill")
         .withColumn("_grams", char_ngrams(F.col("skill")))
     )
+    # All n-grams count, in alphabetical order: the order of a fit's own vocabulary can change.
+    found = CountVectorizer(inputCol="_grams", outputCol="_tf", minDF=MIN_DOC_FREQ, vocabSize=2**31 - 1).fit(data)
+    counter = CountVectorizerModel.from_vocabulary(sorted(found.vocabulary), inputCol="_grams", outputCol="_tf")
     indexer = StringIndexer(inputCol="seed_theme", outputCol="_label", stringOrderType="alphabetAsc")
     stages = [
         indexer,
-        CountVectorizer(inputCol="_grams", outputCol="_tf", minDF=MIN_DOC_FREQ),
+        counter,
         IDF(inputCol="_tf", outputCol="_tfidf"),
         Normalizer(inputCol="_tfidf", outputCol="_features", p=2.0),
         LogisticRegression(

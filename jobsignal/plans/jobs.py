@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import approx, demand, locations, pairs, postings, reports, skills, theme_model, topics, trend
+from ..operators.reports import NO_FILTER, DashboardFilter
 from ..session import new_run_dir
 from .tables import JobTables
 from .tables_io import CurrentPostings, publish_result
@@ -251,39 +252,39 @@ def skill_category_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- overview page -------------------------------------------------------------------------
 
 
-def filtered_posting_count(spark: SparkSession, base_dir: str) -> DataFrame:
+def filtered_posting_count(spark: SparkSession, base_dir: str, f: DashboardFilter = NO_FILTER) -> DataFrame:
     """Postings under the dashboard filters (none set)."""
-    return reports.filtered_posting_count(JobTables(spark, base_dir).merged)
+    return reports.filtered_posting_count(JobTables(spark, base_dir).merged, f)
 
 
-def overview_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+def overview_metrics(spark: SparkSession, base_dir: str, f: DashboardFilter = NO_FILTER) -> DataFrame:
     """Postings, distinct companies and search cities under the filters."""
-    return reports.overview_metrics(JobTables(spark, base_dir).merged)
+    return reports.overview_metrics(JobTables(spark, base_dir).merged, f)
 
 
-def top_job_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_job_titles(spark: SparkSession, base_dir: str, f: DashboardFilter = NO_FILTER) -> DataFrame:
     """The ten most common job titles."""
-    return reports.top_job_titles(JobTables(spark, base_dir).merged)
+    return reports.top_job_titles(JobTables(spark, base_dir).merged, f)
 
 
-def postings_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
+def postings_by_weekday(spark: SparkSession, base_dir: str, f: DashboardFilter = NO_FILTER) -> DataFrame:
     """Postings per weekday of first sighting, all seven days."""
-    return reports.postings_by_weekday(spark, JobTables(spark, base_dir).merged)
+    return reports.postings_by_weekday(spark, JobTables(spark, base_dir).merged, f)
 
 
-def postings_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
+def postings_by_level(spark: SparkSession, base_dir: str, f: DashboardFilter = NO_FILTER) -> DataFrame:
     """Postings per job level."""
-    return reports.postings_by_level(JobTables(spark, base_dir).merged)
+    return reports.postings_by_level(JobTables(spark, base_dir).merged, f)
 
 
-def top_search_cities(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_search_cities(spark: SparkSession, base_dir: str, f: DashboardFilter = NO_FILTER) -> DataFrame:
     """The ten search cities with most postings."""
-    return reports.top_search_cities(JobTables(spark, base_dir).merged)
+    return reports.top_search_cities(JobTables(spark, base_dir).merged, f)
 
 
-def day_of_month_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+def day_of_month_histogram(spark: SparkSession, base_dir: str, f: DashboardFilter = NO_FILTER) -> DataFrame:
     """Postings per day of month of first sighting, whole data."""
-    return reports.day_of_month_histogram(JobTables(spark, base_dir).merged)
+    return reports.day_of_month_histogram(JobTables(spark, base_dir).merged, f)
 
 
 def sampled_day_of_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -291,14 +292,14 @@ def sampled_day_of_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.sampled_day_of_month(JobTables(spark, base_dir).merged)
 
 
-def top_search_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_search_positions(spark: SparkSession, base_dir: str, f: DashboardFilter = NO_FILTER) -> DataFrame:
     """The twenty searched roles with most postings."""
-    return reports.top_search_positions(JobTables(spark, base_dir).merged)
+    return reports.top_search_positions(JobTables(spark, base_dir).merged, f)
 
 
-def top_companies(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_companies(spark: SparkSession, base_dir: str, f: DashboardFilter = NO_FILTER) -> DataFrame:
     """The ten companies with most postings."""
-    return reports.top_companies(JobTables(spark, base_dir).merged)
+    return reports.top_companies(JobTables(spark, base_dir).merged, f)
 
 
 def filter_companies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Read the three scraped feeds and two lookups from a folder of parquet tables.
 
-Every table is read with its explicit schema (``schemas.TABLE_SCHEMAS``) so a drifted file fails
-on read instead of silently changing types; Spark prunes columns and pushes filters into the scan.
+The files' own schema is checked against the declared one (``schemas.TABLE_SCHEMAS``), so a missing
+or mistyped column stops a job before it does any work; Spark prunes columns and pushes filters into the scan.
 """
 
 from __future__ import annotations
@@ -18,27 +18,12 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-# Feeds whose rows carry per-row text work (regexes, token arrays) worth spreading over cores.
-SPREAD_FEEDS = {"job_postings", "job_skills", "job_summaries"}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives in fewer input splits than the session has cores.
-
-    A large input already has one split per file block, so this is a no-op at scale; a small
-    feed in one file would otherwise run all its text work in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table ``{base_dir}/{name}.parquet`` with its declared schema."""
-    schema = schemas.TABLE_SCHEMAS[name]
-    df = schemas.validate(spark.read.schema(schema).parquet(table_path(base_dir, name)), schema, name)
-    return spread(df) if name in SPREAD_FEEDS else df
+    """Read one table ``{base_dir}/{name}.parquet``, after checking that its files hold the declared
+    columns with their types; a mismatch is raised before any row is read."""
+    schema, path = schemas.TABLE_SCHEMAS[name], table_path(base_dir, name)
+    schemas.validate(spark.read.parquet(path), schema, name)
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass

@@ -31,11 +31,12 @@ LATENESS_DAYS = 14
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the parquet files ``{name}*.parquet`` of ``source_dir`` with the feed's schema."""
-    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream ``{name}*.parquet`` of ``source_dir``, files or folders of part files, with the feed's
+    schema."""
+    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{name}*.parquet")
 
 
 def _start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str, available_now: bool) -> StreamingQuery:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from jobsignal.operators import approx
 from jobsignal.plans import jobs
 
 from .conftest import data_dir
@@ -47,3 +48,9 @@ def test_quantiles(spark):
             target = q * n
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= slack + 1
+
+
+def test_empty_text_counts_as_a_value(spark):
+    rows = [("role", "", "x"), ("role", "a", ""), ("role", "b", "")]
+    clean = spark.createDataFrame(rows, "search_position string, company string, search_city string")
+    assert approx.approx_role_breadth(clean).collect() == [("role", 3, 3, 2)]

@@ -1,10 +1,7 @@
-"""The full noise rule, run as Java regexes in Spark, agrees with the same rule evaluated by
-Python's ``re`` on every distinct phrase of the data and on edge phrases."""
+"""The full noise rule on phrases with known verdicts."""
 
 from __future__ import annotations
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,49 +11,30 @@ from jobsignal.sources.feeds import read_table
 
 from .conftest import data_dir
 
-_BENEFIT = [re.compile(p) for p in noise.BENEFIT_NOISE_PATTERNS]
-_EDUCATION = re.compile(noise.EDUCATION_CREDENTIAL_PATTERN, re.I)
-
-
-def python_full_noise(s: str) -> bool:
-    if not s or len(s) <= 2:
-        return True
-    if "insurance" in s or ("coverage" in s and "test coverage" not in s):
-        return True
-    if s.startswith("paid "):
-        if any(w in s for w in noise.PAID_BENEFIT_WORDS):
-            return True
-        if any(w in s[5:] for w in noise.PAID_PERK_TOKENS) or any(w in s for w in noise.PAID_COST_WORDS):
-            return True
-    if any(k in s for k in noise.EQUIPMENT_OBJECTS) and not any(a in s for a in noise.EQUIPMENT_ACTIONS):
-        return True
-    if any(w in s for w in ["contract", "w2", "1099", "hourly wage", "clearance", "fbi", "safety requirements", "fleet program", "cash control policies"]):
-        return True
-    if s.startswith("adn ") or s in ("enthusiastic", "transfers"):
-        return True
-    return bool(_EDUCATION.search(s)) or any(p.search(s) for p in _BENEFIT)
-
-
-# Made-up phrases that probe word boundaries, Unicode letters and digits.
-EDGE = [
-    "401(k)", "401(k) plan", "401k", "pto", "ptosis care", "sick", "sickle cell", "on-site", "onsite",
-    "5+ years experience", "minimum 3 years", "2 weeks", "24/7/365 support", "uniform", "unicorn",
-    "bs degree", "bsc", "ph.d.", "phd", "doctor of nursing", "本科学历", "高中毕业", "dei", "deinstall",
-    "lgbtq+", "café benefits", "naïve bayes", "equal opportunity", "weight", "weightlifting",
-    "paid search", "paid social", "proven", "oven", "remote", "remote sensing", "vision", "vision care",
-]
+# Made-up phrases; None marks a skill.
+VERDICTS = {
+    "employer pension": "benefits", "dental plan": "benefits", "bonus scheme": "benefits",
+    "bachelor of science": "credentials", "phd": "credentials", "ged": "credentials",
+    "visa sponsorship": "terms", "rotating shifts": "terms", "w2": "terms",
+    "veteran status": "people", "3 years in sales": "time", "12+ months": "time",
+    "and other": "fragment", "strong skills": "fragment", "...": "fragment", "": "fragment",
+    "paid leave": "core", "go": "core", "laptop": "core",
+    "python": None, "shift planning": None, "agent training": None, "naïve bayes": None, "test coverage": None, "24 bit audio": None,
+}
+
+
+def test_verdicts(spark):
+    df = spark.createDataFrame([(p,) for p in VERDICTS], "skill string")
+    got = {r.skill: r.rule for r in df.select("skill", noise.noise_rule(F.col("skill")).alias("rule")).collect()}
+    assert got == VERDICTS
+
+
+def test_null_phrase_is_noise(spark):
+    assert spark.range(1).select(noise.full_noise(F.lit(None).cast("string")).alias("n")).first().n
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_full_rule_matches_python(spark, folder):
-    flags = skills.noise_skill_flags(read_table(spark, data_dir(folder), "job_skills")).collect()
-    assert flags
-    for r in flags:
-        assert r.is_noise == python_full_noise(r.skill), r.skill
-
-
-def test_full_rule_on_edge_phrases(spark):
-    df = spark.createDataFrame([(p,) for p in EDGE], "skill string")
-    got = {r.skill: r.n for r in df.select("skill", noise.full_noise(F.col("skill")).alias("n")).collect()}
-    for p in EDGE:
-        assert got[p] == python_full_noise(p), p
+def test_core_noise_is_noise_in_the_full_rule(spark, folder):
+    phrases = skills.noise_skill_flags(read_table(spark, data_dir(folder), "job_skills"))
+    assert phrases.filter("is_noise").count() and phrases.filter("not is_noise").count()
+    assert phrases.filter(noise.core_noise(F.col("skill")) & ~F.col("is_noise")).isEmpty()

@@ -56,6 +56,6 @@ def test_skill_cooccurrence_counts_whole_rows(spark):
 
 def test_wide_pivot_of_long_matrix(spark):
     long = spark.createDataFrame([("a", "b", 2), ("b", "a", 2), ("a", "c", 1)], "row_skill string, col_skill string, value bigint")
-    wide = {r.row_skill: r.asDict() for r in pairs.to_wide(long, "row_skill", "col_skill", "value", fill=0).collect()}
+    wide = {r.row_skill: r.asDict() for r in pairs.to_wide(long, "row_skill", "col_skill", "value", ["a", "b", "c"], fill=0).collect()}
     assert wide["a"] == {"row_skill": "a", "a": 0, "b": 2, "c": 1}
     assert wide["b"]["a"] == 2 and wide["b"]["c"] == 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from jobsignal.functions.noise import core_noise, noise_rule
+from jobsignal.functions.noise import core_noise
 from jobsignal.functions.text import normalise
 from jobsignal.operators import skills
 
@@ -33,26 +33,6 @@ def test_core_noise(spark, phrase, noise):
     assert _eval(spark, [phrase], core_noise) == [noise]
 
 
-@pytest.mark.parametrize(
-    "phrase,rule",
-    [
-        ("proven results", "equipment"),
-        ("oven cleaning", None),
-        ("401(k)", None),
-        ("401k matching", "benefit_pattern"),
-        ("5 years of experience", "benefit_pattern"),
-        ("high school diploma", "education"),
-        ("统招本科", "education"),
-        ("paid relocation", "paid_perk"),
-        ("python", None),
-        ("adn program", "credential_prefix"),
-        ("go", "too_short"),
-    ],
-)
-def test_full_noise_rule(spark, phrase, rule):
-    assert _eval(spark, [phrase], noise_rule) == [rule]
-
-
 def test_tokens_keep_positions_and_rewrite(spark):
     # Made-up skill cells for the test.
     rows = [("l1", "SQL, problemsolving,,ai , Paid Time Off, Python ,"), ("l1", "NA"), ("l2", None), ("l3", "None")]
@@ -72,15 +52,15 @@ def test_skill_strings_cell_and_token_modes(spark):
 
 
 def test_noise_flags_cover_every_phrase(spark):
-    rows = [("l1", "SQL, 401k, proven results"), ("l2", "sql")]
+    rows = [("l1", "SQL, 401k, visa sponsorship"), ("l2", "sql")]
     df = spark.createDataFrame(rows, "job_link string, job_skills string")
     got = {r.skill: (r.occurrences, r.is_noise, r.core_noise) for r in skills.noise_skill_flags(df).collect()}
-    assert got == {"sql": (2, False, False), "401k": (1, True, True), "proven results": (1, True, False)}
+    assert got == {"sql": (2, False, False), "401k": (1, True, True), "visa sponsorship": (1, True, False)}
 
 
 def test_full_rule_tokens_drop_more_noise(spark):
     # Made-up skill cells for the test.
-    rows = [("l1", "SQL, proven results, 5 years of experience, Python"), ("l2", "sql, dental")]
+    rows = [("l1", "SQL, visa sponsorship, 5 years of experience, Python"), ("l2", "sql, dental")]
     df = spark.createDataFrame(rows, "job_link string, job_skills string")
     got = sorted((r.job_link, r.position, r.skill) for r in skills.clean_skill_tokens_full_rule(df).collect())
     assert got == [("l1", 1, "sql"), ("l1", 4, "python"), ("l2", 1, "sql")]

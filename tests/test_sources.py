@@ -13,14 +13,27 @@ from jobsignal.sources.feeds import read_table
 from .conftest import data_dir
 
 
-def test_read_table_validates_schema(spark, scratch_dir):
+@pytest.mark.parametrize("columns,fault", [("job_link int, job_skills string", "job_link is int"), ("job_link string, other string", "missing column job_skills")])
+def test_table_with_wrong_columns_is_refused(spark, scratch_dir, columns, fault):
     path = os.path.join(scratch_dir, "job_skills.parquet")
-    spark.createDataFrame([(1, "x")], "job_link int, job_skills string").write.parquet(path)
-    with pytest.raises(Exception):
-        read_table(spark, scratch_dir, "job_skills").collect()
+    spark.createDataFrame([], columns).write.parquet(path)
+    with pytest.raises(schemas.SchemaMismatch, match=fault):
+        read_table(spark, scratch_dir, "job_skills")
+
+
+def test_table_has_its_declared_schema(spark):
     assert read_table(spark, data_dir("sf0.001"), "job_skills").schema == schemas.JOB_SKILLS
 
 
+def test_csv_columns_are_found_by_name(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "skills.csv")
+    with open(path, "w") as fh:
+        fh.write("rank,job_skills,note,job_link\n1,\"sql, python\",x,l1\n")
+    assert read_csv_feed(spark, path, "job_skills").collect() == [("l1", "sql, python")]
+    with pytest.raises(schemas.SchemaMismatch, match="job_summary"):
+        read_csv_feed(spark, path, "job_summaries")
+
+
 def test_multiline_csv_summaries(spark, scratch_dir):
     # Made-up summaries with a quoted comma, doubled quotes and a line break.
     text = 'job_link,job_summary\nl1,"First line, with comma\nsecond ""quoted"" line"\nl2,NA\nl3,\n'

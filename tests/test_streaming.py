@@ -127,3 +127,11 @@ def test_weeks_are_emitted_once_closed(spark, scratch_dir):
     final = sorted(ingest.current_weekly_role_counts(spark, out).collect())
     assert sorted(ingest.emitted_weekly_role_counts(spark, out).collect()) == final
     assert sorted(jobs_weekly(spark, data_dir("odd"))) == final
+
+
+def test_streams_read_folders_of_part_files(spark, scratch_dir):
+    feed = read_table(spark, data_dir("sf0.001"), "job_postings")
+    feed.repartition(3).write.parquet(os.path.join(scratch_dir, "job_postings.parquet"))
+    got = {r.job_role: r.volume for r in ingest.streaming_role_volume_job(spark, scratch_dir).collect()}
+    want = {r.search_position: r["count"] for r in postings.clean_postings(feed).groupBy("search_position").count().collect()}
+    assert want and got == want
