@@ -7,9 +7,10 @@ in one with probability (1 - (1 - s**ROWS)**HALVES)**2, which is 0.998 at 0.8 an
 
 Equal sets are one class from the start, so copies never form pairs. Half keys that only one class
 has are dropped before keys are formed. Members of a bucket are first compared with its most
-central class; pairs of one bucket that are still in different components after that are then compared too,
-so no link between components is missed and a large group of near copies does not turn into all its
-pairs. Every link is confirmed on the full shingle sets.
+central class. Pairs of one bucket that are in different components after that are then compared
+too, unless small parity sketches of their sets, which never show more differences than there are,
+already rule a link out. So no link between components is missed, and a large group of near copies
+does not turn into all its pairs. Every link is confirmed on the full shingle sets.
 
 Defined cases: words are split at ASCII white space and compared with A-Z in lower case; a text with
 fewer words than a shingle is one shingle; null and blank texts have none and link with nothing;
@@ -33,6 +34,8 @@ from .hashing import BASE, BASE_INVERSE, mix, powers
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 HALVES, ROWS = 10, 3
+# 64-bit words of a parity sketch.
+SKETCH_WORDS = 16
 # Documents of one step; their number within it takes the top bits of a sort key.
 DOC_BITS = 12
 VALUE_BITS = np.uint64(64 - DOC_BITS)
@@ -91,24 +94,41 @@ def signatures(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nd
     return prints, halves
 
 
+def sketches(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Per set SKETCH_WORDS words whose bits say whether an odd number of its hashes falls on them.
+
+    Hashes that two sets share cancel out, so each bit in which their sketches differ stands for at
+    least one hash that only one of them has.
+    """
+    bits = 64 * SKETCH_WORDS
+    place = np.repeat(np.arange(len(sizes)) * bits, sizes) + (values % np.uint64(bits)).astype(np.int64)
+    odd = (np.bincount(place, minlength=len(sizes) * bits) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64)
+
+
 def _sets(docs: DataFrame, key: str, text: str, size: int, full: bool) -> DataFrame:
-    """Per document its key, set size, class (fingerprint) and half keys, or the full set instead."""
+    """Per document its key, set size, class (fingerprint) and half keys, or its sketch and full set instead."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, most_rows=1 << DOC_BITS):
                 values, sizes = shingle_sets(part.column(1).to_pylist(), size)
                 prints, halves = signatures(values, sizes)
-                last = list_array(values.view(np.int64), sizes) if full else list_array(halves.reshape(-1), np.full(len(sizes), 2 * HALVES))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes), pa.array(prints), last], ["key", "n", "class", "hashes"])
+                columns = {"key": part.column(0), "n": pa.array(sizes), "class": pa.array(prints)}
+                if full:
+                    columns["sketch"] = list_array(sketches(values, sizes), np.full(len(sizes), SKETCH_WORDS))
+                    columns["hashes"] = list_array(values.view(np.int64), sizes)
+                else:
+                    columns["hashes"] = list_array(halves.reshape(-1), np.full(len(sizes), 2 * HALVES))
+                yield pa.RecordBatch.from_pydict(columns)
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return map_batches(rows, run, f"key {kind}, n bigint, class bigint, hashes array<bigint>")
+    return map_batches(rows, run, f"key {kind}, n bigint, class bigint, {'sketch array<bigint>, ' if full else ''}hashes array<bigint>")
 
 
 def _table_keys(classes: DataFrame) -> DataFrame:
-    """(bucket, class, n) for every table in which both half keys are shared with another class."""
+    """(bucket, l, class, n), l being the left half key, for every table in which both half keys are shared with another class."""
     halves = classes.select("class", "n", F.posexplode("halves").alias("half", "hash"))
     shared = halves.groupBy("hash").agg(F.count(F.lit(1)).alias("c")).filter("c > 1").select("hash")
     side = halves.join(shared, "hash", "left_semi").groupBy("class", "n").agg(
@@ -116,7 +136,7 @@ def _table_keys(classes: DataFrame) -> DataFrame:
         F.collect_list(F.when(F.col("half") >= HALVES, F.col("hash"))).alias("right"),
     )
     return side.withColumn("l", F.explode("left")).select("class", "n", "l", F.explode("right").alias("r")).select(
-        F.xxhash64("l", "r").alias("bucket"), "class", "n"
+        F.xxhash64("l", "r").alias("bucket"), "l", "class", "n"
     )
 
 
@@ -132,12 +152,15 @@ def _leaders(keys: DataFrame) -> DataFrame:
     return best.select("bucket", F.col("best.class").alias("b"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+def _class_sets(wanted: DataFrame, docs: DataFrame, classes: DataFrame, key: str, text: str, size: int) -> DataFrame:
+    """(class, sketch, hashes) of each wanted class, taken from one of its documents."""
     members = classes.join(wanted, "class", "left_semi").select(F.col("least").alias(key))
-    sets = store(_sets(docs.join(members, key, "left_semi"), key, text, size, full=True), "shingle-sets", compression="zstd")
-    sets = sets.dropDuplicates(["class"])
+    sets = _sets(docs.join(members, key, "left_semi"), key, text, size, full=True)
+    return store(sets, "shingle-sets", compression="zstd").dropDuplicates(["class"]).select("class", "sketch", "hashes")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
     a, b = (sets.select(F.col("class").alias(c), F.col("hashes").alias(f"{c}_set")) for c in "ab")
     common = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - common
@@ -156,19 +179,28 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int =
     sizes = classes.select(F.col("class").alias("b"), F.col("n").alias("m"))
     star = keys.join(leaders, "bucket").filter("class <> b").select(F.col("class").alias("a"), "b", "n").distinct()
     star = store(star.join(sizes, "b").filter(near).select("a", "b"), "near-pairs")
-    links = store(_confirmed(star, docs, classes, key, text, size, percent), "near-links")
+    paired = star.select(F.col("a").alias("class")).union(star.select("b")).distinct()
+    links = store(_confirmed(star, _class_sets(paired, docs, classes, key, text, size), percent), "near-links")
     found = connected_components(links, "a", "b")
 
-    # Pairs that share a bucket but no component yet.
+    # Pairs that share a bucket but no component yet. They meet in fewer places by their left half
+    # keys, and one of the two is always outside the component that is the most common there.
     placed = keys.join(found.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("bucket")
-    open_keys = store(placed.join(mixed, "bucket", "left_semi"), "open-buckets")
-    others = open_keys.select("bucket", F.col("class").alias("b"), F.col("n").alias("m"), F.col("root").alias("other"))
-    rest = open_keys.join(others, "bucket").filter((F.col("class") > F.col("b")) & (F.col("root") != F.col("other")) & near)
+    placed = store(placed.join(mixed, "bucket", "left_semi").select("l", "class", "n", "root").distinct(), "open-buckets")
+    sets = _class_sets(placed.select("class").distinct(), docs, classes, key, text, size)
+    main = placed.groupBy("l", "root").count().groupBy("l").agg(F.max(F.struct("count", "root")).alias("most")).select("l", "most.root")
+    members = placed.join(sets.select("class", "sketch"), "class")
+    others = members.select("l", *(F.col(c).alias(f"b_{c}") for c in ("class", "n", "root", "sketch")))
+    differ = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    # Sets of n and m hashes of which d are in one only have the similarity (n + m - d) / (n + m + d).
+    possible = (100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("b_n"))
+    rest = members.join(main, ["l", "root"], "left_anti").join(others, "l").filter((F.col("root") != F.col("b_root")) & possible)
+    rest = rest.select(F.greatest("class", "b_class").alias("a"), F.least("class", "b_class").alias("b")).distinct()
     tried = star.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    rest = store(rest.select(F.col("class").alias("a"), "b").distinct().join(tried, ["a", "b"], "left_anti"), "near-pairs")
+    rest = store(rest.join(tried, ["a", "b"], "left_anti"), "near-pairs")
     if not rest.isEmpty():
-        more = store(_confirmed(rest, docs, classes, key, text, size, percent), "near-links")
+        more = store(_confirmed(rest, sets, percent), "near-links")
         if not more.isEmpty():
             found = connected_components(links.union(more), "a", "b")
 

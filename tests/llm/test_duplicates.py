@@ -66,3 +66,13 @@ def test_vector_links_equal_all_pairs(spark):
     assert [got[i].component_id for i in range(len(vectors))] == want
     assert [got[i].n_links for i in range(len(vectors))] == (near.sum(axis=1) - 1).tolist()
     assert all(got[i].n_links == 0 and got[i].kept for i in range(len(vectors), len(got)))
+
+
+def test_sketches_never_show_more_differences_than_there_are():
+    draw = np.random.default_rng(1)
+    for common, only in ((0, 5), (150, 12), (3000, 400)):
+        values = draw.integers(0, 1 << 52, common + 2 * only, np.uint64)
+        one, other = values[: common + only], np.r_[values[:common], values[common + only :]]
+        a, b, none = near_dedup.sketches(np.r_[one, other], np.array([len(one), len(other), 0])).reshape(3, -1)
+        differ = sum(int(x).bit_count() for x in (a ^ b).view(np.uint64))
+        assert 0 < differ <= 2 * only and not none.any()
