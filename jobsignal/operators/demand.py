@@ -153,3 +153,18 @@ def skill_trend_forecast(tokens: DataFrame, clean: DataFrame, forecast_weeks: in
     )
     fitted = trend.role_trend_forecast(weekly, forecast_weeks)
     return fitted.withColumnRenamed("job_role", "skill")
+
+
+def skill_forecast_horizons(tokens: DataFrame, clean: DataFrame, horizons: tuple[int, ...] = (4, 8, 12)) -> DataFrame:
+    """Forecast mentions of each skill over several horizons from one weekly fit.
+
+    A mention counts in the week its link was first seen; mentions of links without a date are
+    left out, and skills with too few mentions or weeks have no forecast.
+    """
+    first = clean.groupBy("job_link").agg(F.min("first_seen").alias("first_seen")).filter("first_seen IS NOT NULL")
+    dated = _per_link(tokens).join(first, "job_link")
+    weekly = dated.groupBy(F.col("skill").alias("job_role"), F.date_trunc("week", "first_seen").alias("week_start")).agg(F.sum("n").alias("postings"))
+    week = F.row_number().over(Window.partitionBy("job_role").orderBy("week_start")) - 1
+    fit = trend.trend_fit(weekly.withColumn("week_index", week.cast("bigint")))
+    sums = (F.when(F.col("enough"), F.round(trend.forecast_sum(h), 6)).alias(f"forecast_{h}w") for h in horizons)
+    return fit.select(F.col("job_role").alias("skill"), *sums)

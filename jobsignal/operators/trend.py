@@ -121,3 +121,49 @@ def topic_rankings_with_trend(ranked: DataFrame, forecast: DataFrame) -> DataFra
         F.col("forecast_8w"),
         F.coalesce(F.col("trend_label"), F.lit(INSUFFICIENT)).alias("trend_label"),
     )
+
+
+def forecast_backtest(weekly: DataFrame, weeks: int = FORECAST_WEEKS, min_weeks: int = MIN_WEEKS) -> DataFrame:
+    """Per role the forecast of the last ``weeks`` weeks from the weeks before, and what happened.
+
+    ``naive`` repeats the postings of the ``weeks`` calendar weeks before the tested ones. A role
+    without enough earlier weeks has no forecast; sums without postings are 0.
+    """
+    last = weekly.select(F.max("week_start")).scalar()
+    ago = F.floor(F.datediff(last, F.col("week_start")) / (7 * weeks))
+    aged = weekly.withColumn("ago", ago)
+    fit = trend_fit(aged.filter("ago > 0"), min_weeks)
+    seen = aged.groupBy("job_role").agg(
+        F.count_if(F.col("ago") > 0).alias("train_weeks"),
+        *(F.coalesce(F.sum(F.when(F.col("ago") == k, F.col("postings"))), F.lit(0)).alias(f"{name}_{weeks}w") for name, k in (("naive", 1), ("actual", 0))),
+    )
+    forecast = F.when(F.col("enough"), F.round(forecast_sum(weeks), 6)).alias(f"forecast_{weeks}w")
+    return seen.join(fit, "job_role", "left").select("job_role", "train_weeks", forecast, f"naive_{weeks}w", f"actual_{weeks}w")
+
+
+def trend_threshold_percentiles(weekly: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFrame:
+    """How many roles would grow, decline or stay stable with thresholds at the 10th to 90th percentile.
+
+    Thresholds are values that occur among the fitted roles: the smallest that the given share of
+    the roles does not exceed. Without a fitted role there are no rows.
+    """
+    fits = trend_fit(weekly, min_weeks).filter("enough").select(F.round("slope", 6).alias("slope"), F.round("r2", 6).alias("r2"))
+    steps = [(10 * k, f"percentile_disc(0.{k}) WITHIN GROUP (ORDER BY {{}})") for k in range(1, 10)]
+    levels = fits.agg(
+        F.array(
+            *(
+                F.struct(
+                    F.lit(p).cast("bigint").alias("percentile"),
+                    F.expr(at.format("abs(slope)")).alias("slope_threshold"),
+                    F.expr(at.format("r2")).alias("r2_threshold"),
+                )
+                for p, at in steps
+            )
+        )
+    ).scalar()
+    tried = fits.select("slope", "r2", F.explode(levels).alias("level")).select("slope", "r2", "level.*")
+    clear = F.col("r2") >= F.col("r2_threshold")
+    up, down = clear & (F.col("slope") > F.col("slope_threshold")), clear & (F.col("slope") < -F.col("slope_threshold"))
+    return tried.groupBy("percentile", "slope_threshold", "r2_threshold").agg(
+        F.count_if(up).alias("growing"), F.count_if(down).alias("declining"), F.count_if(~up & ~down).alias("stable")
+    )

@@ -446,3 +446,19 @@ def skill_trend_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly mention trend, label and 8-week forecast of every cleaned skill."""
     t = JobTables(spark, base_dir)
     return demand.skill_trend_forecast(t.tokens, t.clean)
+
+
+def skill_forecast_horizons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """4, 8 and 12-week forecasts of the mentions of every cleaned skill."""
+    t = JobTables(spark, base_dir)
+    return demand.skill_forecast_horizons(t.tokens, t.clean)
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast of the last eight weeks per role from the weeks before, next to the actual postings."""
+    return trend.forecast_backtest(JobTables(spark, base_dir).weekly)
+
+
+def trend_threshold_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trend label counts under thresholds taken from the percentiles of the fitted roles."""
+    return trend.trend_threshold_percentiles(JobTables(spark, base_dir).weekly)
