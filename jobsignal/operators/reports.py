@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,6 +121,27 @@ def top_companies(jobs: DataFrame, f: DashboardFilter = NO_FILTER, n: int = 10)
     return _top_by(f.apply(jobs), "company", "job_postings", n)
 
 
+def overview_page(spark: SparkSession, jobs: DataFrame, f: DashboardFilter = NO_FILTER) -> DataFrame:
+    """Every number of the overview page in long form: (panel, item, value).
+
+    Without a posting that passes the filters, the metrics and weekdays remain, all 0.
+    """
+    metrics = overview_metrics(jobs, f)
+    named = F.explode(F.array(*(F.struct(F.lit(c).alias("item"), F.col(c).alias("value")) for c in metrics.columns)))
+    panels = {
+        "metrics": metrics.select(named.alias("m")).select("m.item", "m.value"),
+        "job_title": top_job_titles(jobs, f),
+        "weekday": postings_by_weekday(spark, jobs, f).drop("day_order"),
+        "job_level": postings_by_level(jobs, f),
+        "city": top_search_cities(jobs, f),
+        "day_of_month": day_of_month_histogram(jobs, f),
+        "role": top_search_positions(jobs, f),
+        "company": top_companies(jobs, f),
+    }
+    rows = (df.toDF("item", "value").select(F.lit(panel).alias("panel"), F.col("item").cast("string"), "value") for panel, df in panels.items())
+    return reduce(DataFrame.union, rows)
+
+
 def filter_companies(jobs: DataFrame, n: int = 50) -> DataFrame:
     counts = _count_by(jobs, "company", "n")
     return top_k(counts, n, [F.col("n").desc(), F.col("company").asc()], rank_col="rank").select("company", "rank")

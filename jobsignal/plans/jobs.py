@@ -6,6 +6,8 @@ theme_keywords and geo_areas. Each job reads only what it needs; Spark prunes th
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import approx, demand, locations, pairs, postings, reports, skills, theme_model, topics, trend
@@ -251,6 +253,9 @@ def skill_category_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- overview page -------------------------------------------------------------------------
 
+# The choice that the overview page opens with.
+SPRING_US = DashboardFilter(country="United States", date_range=(dt.date(2024, 2, 1), dt.date(2024, 5, 31)))
+
 
 def filtered_posting_count(spark: SparkSession, base_dir: str, f: DashboardFilter = NO_FILTER) -> DataFrame:
     """Postings under the dashboard filters (none set)."""
@@ -302,6 +307,11 @@ def top_companies(spark: SparkSession, base_dir: str, f: DashboardFilter = NO_FI
     return reports.top_companies(JobTables(spark, base_dir).merged, f)
 
 
+def overview_page(spark: SparkSession, base_dir: str, f: DashboardFilter = SPRING_US) -> DataFrame:
+    """Every number of the overview page for one choice of filters, from the published postings table."""
+    return reports.overview_page(spark, jobs_table(spark, base_dir), f)
+
+
 def filter_companies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Company choices of the filter: the fifty largest."""
     return reports.filter_companies(JobTables(spark, base_dir).merged)
