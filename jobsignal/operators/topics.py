@@ -228,3 +228,35 @@ def topic_theme_mix(mentions: DataFrame, theme_map: DataFrame, seeds: SeedKeywor
     )
     rule = F.when(F.col("token").isNull(), F.lit(OTHER_THEME)).otherwise(seed_theme(F.col("token"), seeds))
     return _theme_shares(mapped.withColumn("skill_theme", F.coalesce(F.col("ml_theme"), rule)))
+
+
+def role_theme_mix_full(mentions: DataFrame, theme_map: DataFrame, seeds: SeedKeywords) -> DataFrame:
+    """Mentions and share of every theme for each role, seed label first, learned theme as fallback.
+
+    Every role has one row per theme, zeros included; ``seeded_mentions`` are those that a seed
+    keyword decides.
+    """
+    seeded = F.when(F.col("token").isNull(), F.lit(OTHER_THEME)).otherwise(seed_theme(F.col("token"), seeds))
+    themed = (
+        mentions.join(theme_map.select(F.col("skill").alias("token"), "ml_theme"), "token", "left")
+        .withColumn("seeded", seeded)
+        .withColumn("theme", F.when(F.col("seeded") != OTHER_THEME, F.col("seeded")).otherwise(F.coalesce("ml_theme", F.lit(OTHER_THEME))))
+    )
+
+    def counted(column: str, theme: str) -> Column:
+        return F.sum(F.when(F.col(column) == theme, F.col("mentions")).otherwise(0))
+
+    per_theme = F.array(
+        *(
+            F.struct(
+                F.lit(theme).alias("skill_theme"),
+                (F.lit(0).cast("bigint") if theme == OTHER_THEME else counted("seeded", theme)).alias("seeded_mentions"),
+                counted("theme", theme).alias("skill_mentions"),
+            )
+            for theme in (*(t for t in seeds.themes if t != OTHER_THEME), OTHER_THEME)
+        )
+    )
+    roles = themed.groupBy("job_role").agg(F.sum("mentions").alias("role_mentions"), per_theme.alias("themes"))
+    rows = roles.select("job_role", "role_mentions", F.explode("themes").alias("t"))
+    share = round_half_even(F.col("t.skill_mentions") / F.col("role_mentions"), 4).alias("share")
+    return rows.select("job_role", "t.skill_theme", "role_mentions", "t.seeded_mentions", "t.skill_mentions", share)

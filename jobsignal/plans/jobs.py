@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import approx, demand, locations, pairs, postings, reports, skills, theme_model, topics, trend
 from ..operators.reports import NO_FILTER, DashboardFilter
@@ -183,6 +184,13 @@ def topic_theme_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_result(spark, "topic_theme_mix", topics.topic_theme_mix(t.role_mentions, t.theme_map, t.seeds))
 
 
+def role_theme_mix_full(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of mentions per theme for every role, over all of its postings."""
+    t = JobTables(spark, base_dir)
+    links = t.clean.select("job_link", F.col("search_position").alias("job_role"))
+    return topics.role_theme_mix_full(topics.role_skill_mentions(t.linked_skills, links), t.theme_map, t.seeds)
+
+
 # --- trends --------------------------------------------------------------------------------
 
 
