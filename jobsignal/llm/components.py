@@ -1,8 +1,8 @@
 """Connected components of a graph given as edges, by alternating star steps.
 
 Every step points nodes to smaller neighbours through an aggregate and a join, so no node's
-neighbours are gathered in one place and nothing but two sums reaches the driver. Each round is
-stored in the shared checkpoint folder, which cuts the lineage.
+neighbours are gathered in one place and nothing but the answer whether to go on reaches the driver.
+Each round is stored in the shared checkpoint folder, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -31,16 +31,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(least.select("a", F.col("least").alias("b"))).filter("a <> b").distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node points to one root at most, and no root points on."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("root")).union(
+        edges.select("b", F.lit(0), F.lit(1))
+    )
+    return ends.groupBy("node").agg((F.sum("out") + F.max("root")).alias("roles")).filter("roles > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """(node, root) for every node with an edge to another; root is the smallest node reachable."""
     pairs = edges.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b")).filter("a <> b").distinct()
-    seen = None
     while True:
         pairs = store(_small_star(_large_star(pairs)), "components")
-        now = tuple(pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == seen:
+        if _all_stars(pairs):
             break
-        seen = now
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         pairs.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     )

@@ -128,27 +128,27 @@ def _sets(docs: DataFrame, key: str, text: str, size: int, full: bool) -> DataFr
 
 
 def _table_keys(classes: DataFrame) -> DataFrame:
-    """(bucket, l, class, n), l being the left half key, for every table in which both half keys are shared with another class."""
+    """(bucket, l, class, n, c), l being the left half key and c the bucket's classes, for every bucket of more than one class."""
     halves = classes.select("class", "n", F.posexplode("halves").alias("half", "hash"))
     shared = halves.groupBy("hash").agg(F.count(F.lit(1)).alias("c")).filter("c > 1").select("hash")
     side = halves.join(shared, "hash", "left_semi").groupBy("class", "n").agg(
         F.collect_list(F.when(F.col("half") < HALVES, F.col("hash"))).alias("left"),
         F.collect_list(F.when(F.col("half") >= HALVES, F.col("hash"))).alias("right"),
     )
-    return side.withColumn("l", F.explode("left")).select("class", "n", "l", F.explode("right").alias("r")).select(
+    keys = side.withColumn("l", F.explode("left")).select("class", "n", "l", F.explode("right").alias("r")).select(
         F.xxhash64("l", "r").alias("bucket"), "l", "class", "n"
     )
+    return keys.join(keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("c")).filter("c > 1"), "bucket")
 
 
 def _leaders(keys: DataFrame) -> DataFrame:
-    """(bucket, b) with the class of each shared bucket that meets most others in all its buckets.
+    """(bucket, b) with the class of each bucket that meets most others in all its buckets.
 
     The text that a group's copies were made from resembles each of them more than they resemble
     one another, and so meets most of them; compared with it, the group is linked at once.
     """
-    shared = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("c")).filter("c > 1")
-    weights = keys.join(shared, "bucket").groupBy("class").agg(F.sum("c").alias("met"))
-    best = keys.join(shared, "bucket", "left_semi").join(weights, "class").groupBy("bucket").agg(F.max(F.struct("met", "class")).alias("best"))
+    weights = keys.groupBy("class").agg(F.sum("c").alias("met"))
+    best = keys.join(weights, "class").groupBy("bucket").agg(F.max(F.struct("met", "class")).alias("best"))
     return best.select("bucket", F.col("best.class").alias("b"))
 
 
@@ -202,7 +202,7 @@ def groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int =
     if not rest.isEmpty():
         more = store(_confirmed(rest, sets, percent), "near-links")
         if not more.isEmpty():
-            found = connected_components(links.union(more), "a", "b")
+            found = connected_components(more.union(found), "a", "b")
 
     rooted = classes.select("class", "least").join(found.withColumnRenamed("node", "class"), "class", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "class"))
