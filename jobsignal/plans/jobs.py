@@ -238,6 +238,11 @@ def skill_bundle_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs.skill_bundle_pairs(JobTables(spark, base_dir).linked_skills)
 
 
+def skill_pairs_full(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 250 most common pairs of cleaned skills within a skill row, over all skills of each row."""
+    return pairs.skill_pairs_full(JobTables(spark, base_dir).linked_skills)
+
+
 def skill_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 100 most common skill pairs within published posting rows."""
     return pairs.skill_cooccurrence(JobTables(spark, base_dir).merged)

@@ -24,6 +24,17 @@ def test_cap_keeps_first_sorted_skills(spark):
     assert got == {("alpha", "bravo"), ("alpha", "charlie"), ("bravo", "charlie")}
 
 
+def test_full_pairs_count_every_skill_of_a_row(spark):
+    late = [f"zeta {a}{b}" for a in "abcdefgh" for b in "klmnopq"]
+    early = [f"alpha {a}{b}" for a in "abcdefgh" for b in "klmnopq"]
+    cells = [", ".join(early[i : i + 34] + late[: 2 + i % 3]) for i in range(12)] + [", ".join(late[:2])] * 3 + [None, "", late[0]]
+    df = spark.createDataFrame([(str(i), c) for i, c in enumerate(cells)], "job_link string, job_skills string")
+    counts = Counter(p for c in cells for p in combinations(sorted({s.strip() for s in (c or "").split(",") if s}), 2))
+    for k in (1, 5, 40, 5000):
+        want = sorted((-n, a, b) for (a, b), n in counts.items())[:k]
+        assert [(-r.cooccur_count, r.skill_a, r.skill_b) for r in pairs.skill_pairs_full(df, k).collect()] == want
+
+
 def test_cooccurrence_matrix_brute_force(spark):
     base = data_dir("odd")
     pair_rows = jobs.skill_cooccurrence(spark, base).collect()
