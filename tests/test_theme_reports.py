@@ -50,3 +50,11 @@ def test_category_matrix_fills_missing_cells_with_zero(categorised, theme_map):
         ("sql", "data"): 2, ("sql", "care"): 1, ("python", "data"): 1, ("python", "care"): 0,
         ("first aid", "data"): 0, ("first aid", "care"): 1,
     }
+
+
+def test_theme_mentions_of_ranked_roles(spark, theme_map):
+    rows = [("nurse", "First Aid, sql"), ("nurse", "first aid"), ("clerk", "filing, unknown"), ("unranked", "sql"), ("nurse", ""), ("clerk", None)]
+    postings = spark.createDataFrame(rows, "search_position string, skills_norm string")
+    ranked = spark.createDataFrame([("nurse",), ("clerk",), ("idle",)], "job_role string")
+    got = {tuple(r) for r in reports.theme_mix_page(postings, ranked, theme_map).collect()}
+    assert got == {("nurse", "care", 2), ("nurse", "data", 1), ("clerk", "office", 1)}
