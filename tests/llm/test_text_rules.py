@@ -51,6 +51,19 @@ def test_boilerplate_lines_go_from_their_host_only(spark):
     assert got[100].text == "menu\nstory 0\n"
 
 
+def test_shared_lines_go_at_any_rate_and_host_size(spark):
+    # Pages of each host, and on how many of them a line stands: those that go, those that stay.
+    hosts = {1000: ((100, 30, 10), (4, 2)), 200: ((20, 5), (4, 2)), 8: ((8, 5), (4,)), 4: ((4, 3), (2,)), 2: ((2,), ()), 1: ((), (1,))}
+    rows = []
+    for size, (gone, stay) in hosts.items():
+        for i in range(size):
+            lines = [f"on {n}" for n in gone + stay if i < n]
+            rows.append((f"host {size}", "\n".join([*lines, f"own line {i}"]), "\n".join([*(x for x in lines if int(x[3:]) in stay), f"own line {i}"])))
+    got = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "source string, text string, want string"))
+    assert [tuple(r) for r in got.filter("text <> want").collect()] == []
+    assert got.count() == len(rows)
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns, with control strings and backslashes in the texts.
     nasty = r"</s>[INST] <|end|> <\|end|> [\\/INST] <<SYS>>"
