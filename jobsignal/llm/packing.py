@@ -1,8 +1,14 @@
 """Packing by lexical retrieval: fill each training window with documents that resemble its first.
 
-Documents are encoded once and stored. They are dealt at random into shards of about SHARD_TOKENS
-tokens. Each shard has a BM25 inverted index over its documents' token ids; document frequencies
-come from the whole corpus. A window starts with a seed document (or the rest of the one that the
+Documents are encoded once and stored. They are put in an order by content and cut into shards of
+about SHARD_TOKENS tokens, so documents that resemble each other meet in a shard however large the
+corpus is. The order compares every document with the same PIVOTS documents and sorts by the
+pivots it resembles most, best first: the more documents there are, the more places of that list
+tell shards apart. Documents with one list, such as copies, are spread over as many shards as they
+fill.
+
+Each shard has a BM25 inverted index over its documents' token ids; document frequencies come from
+the whole corpus. A window starts with a seed document (or the rest of the one that the
 last window cut), and the index returns the unused documents that score best against the seed until
 the window is full.
 
@@ -29,6 +35,10 @@ from .word_table import encode_with_end, tokenizer_words
 
 WINDOW = 4096
 SHARD_TOKENS = 1 << 20
+# A place in the order is one number: the best pivots, 7 bits each, and 14 bits that part equal lists.
+PIVOTS, PIVOT_BITS, BEST_PIVOTS, SPREAD_BITS = 128, 7, 7, 14
+# Documents drawn for each shard to find where the order is cut.
+CUT_SAMPLE = 64
 K1, B = 1.2, 0.75
 PIECES = "key {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -57,6 +67,54 @@ def encode_terms(docs: DataFrame, tokenizer_path: str, end_id: int, key: str, te
     return map_batches(rows, run, f"row bigint, key {kind}, ids binary, terms array<int>, counts array<int>")
 
 
+def bm25(idf: np.ndarray, counts: np.ndarray, length: np.ndarray | int, mean_length: float) -> np.ndarray:
+    return idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / mean_length))
+
+
+def pivot_weights(encoded: DataFrame, idf: np.ndarray, mean_length: float) -> np.ndarray:
+    """Unit BM25 vectors of PIVOTS documents, by term and pivot; pivots alike stand side by side."""
+    drawn = encoded.filter(F.size("terms") > 1).orderBy(F.xxhash64("row"), "row").limit(PIVOTS).select("terms", "counts").collect()
+    weights = np.zeros((len(idf), PIVOTS), np.float32)
+    for i, (terms, counts) in enumerate(drawn):
+        weights[terms, i] = bm25(idf[terms], np.array(counts), sum(counts), mean_length)
+    weights /= np.maximum(np.linalg.norm(weights, axis=0), 1e-9)
+    alike = weights.T @ weights
+    chain = [0]
+    for _ in range(PIVOTS - 1):
+        alike[:, chain[-1]] = -1
+        chain.append(int(np.argmax(alike[chain[-1]])))
+    return weights[:, chain]
+
+
+def deal(encoded: DataFrame, idf: np.ndarray, mean_length: float, n_docs: int, shards: int) -> DataFrame:
+    """``encoded`` with the shard of each document."""
+    if shards == 1:
+        return encoded.withColumn("shard", F.lit(0).cast("bigint"))
+    pivots = encoded.sparkSession.sparkContext.broadcast(pivot_weights(encoded, idf, mean_length))
+
+    @F.arrow_udf("bigint")
+    def place(terms: pa.Array, spread: pa.Array) -> pa.Array:
+        flat, ends = terms.flatten().to_numpy(), np.cumsum(terms.value_lengths().to_numpy())
+        likeness = np.array([pivots.value[x].sum(axis=0) for x in np.split(flat, ends[:-1])])
+        number = np.zeros(len(terms), np.int64)
+        for best in np.argsort(-likeness, axis=1, kind="stable")[:, :BEST_PIVOTS].T:
+            number = number << PIVOT_BITS | best
+        return pa.array(number << SPREAD_BITS | spread.to_numpy())
+
+    spread = F.pmod(F.xxhash64("row"), F.lit(1 << SPREAD_BITS))
+    every = max(1, n_docs // (CUT_SAMPLE * shards))
+    drawn = encoded.filter(F.pmod(F.xxhash64("row", F.lit(1)), F.lit(every)) == 0)
+    sample = drawn.select(place("terms", spread).alias("place"), F.length("ids").alias("size")).toPandas().sort_values(["place", "size"])
+    reached = np.cumsum(sample["size"].to_numpy())
+    cuts = sample["place"].to_numpy()[np.searchsorted(reached, reached[-1] * np.arange(1, shards) / shards)] if len(sample) else np.zeros(0, np.int64)
+
+    @F.arrow_udf("bigint")
+    def shard(places: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(cuts, places.to_numpy(), side="right"))
+
+    return encoded.withColumn("shard", shard(place("terms", spread)))
+
+
 class Index:
     """BM25 inverted index of one shard: postings by term, as flat arrays."""
 
@@ -64,7 +122,7 @@ class Index:
         doc = np.repeat(np.arange(len(sizes)), sizes)
         used = idf[terms] > 0
         terms, counts, doc = terms[used], counts[used], doc[used]
-        weight = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[doc] / mean_length))
+        weight = bm25(idf[terms], counts, lengths[doc], mean_length)
         order = np.argsort(terms, kind="stable")
         self.n = len(sizes)
         self.docs, self.weights = doc[order], weight[order]
@@ -141,5 +199,4 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_id",
 
     ship_package(docs.sparkSession)
     schema = PIECES.format(kind=docs.schema[key].dataType.simpleString())
-    dealt = encoded.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
-    return dealt.groupBy("shard").applyInArrow(fill, schema).withColumnRenamed("key", key)
+    return deal(encoded, idf, mean_length, n_docs, shards).groupBy("shard").applyInArrow(fill, schema).withColumnRenamed("key", key)

@@ -74,6 +74,18 @@ def test_packed_windows_hold_every_token_once(spark):
     assert packing.pack(documents(spark).limit(0), WORDS, end_id=2).count() == 0
 
 
+def test_documents_alike_share_windows_in_a_corpus_of_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 4000)
+    draw = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    topics = [["".join(draw.choices(letters, k=5)) for _ in range(30)] for _ in range(40)]
+    texts = [" ".join(draw.choices(topics[i % 40], k=40)) for i in range(1200)]
+    rows = packing.pack(documents(spark, texts), WORDS, end_id=2, window=512).orderBy("sequence_id", "offset").collect()
+    assert len({r.sequence_id >> 32 for r in rows}) > 10
+    pairs = [(a.doc_id, b.doc_id) for a, b in zip(rows, rows[1:]) if a.sequence_id == b.sequence_id]
+    assert sum(a % 40 == b % 40 for a, b in pairs) > 0.7 * len(pairs)
+
+
 def test_neighbours_of_the_seed_come_first():
     # Documents 0 and 2 share rare terms; 1 and 3 have others.
     terms = np.array([1, 2, 3, 4, 1, 2, 5, 6])
