@@ -4,16 +4,22 @@ A text is its words (A-Z in lower case) and one end. A word is spelled byte by b
 after it, and each bit is predicted from several hashed contexts: the last one, two and three bytes
 of the word and the whole of it so far. A context's counts of zeros and ones give a log-odds input;
 a logistic mixer, with one set of weights for each level of evidence, adds the inputs up; a last
-map corrects the mixed probability where it has been wrong. The sum over a text's bits is its
-log-probability.
+map corrects the mixed probability where it has been wrong.
 
-Contexts end at the start of a word, so a word costs the same wherever it stands: counts are taken
-over all training words weighted by how often they occur, and each distinct word is priced once.
+The word before is a context too, the end of the last text before a first word. What followed it in
+training texts, by share of its occurrences, is mixed with the spelled probability; the weight
+depends on how often the context was met and is learned from all training texts. A training text's
+own pairs are taken out of the counts, both to learn and to score it, or it would vouch for itself.
+The sum of the logarithms over a text's words is its log-probability.
+
+Contexts of the spelling end at the start of a word: counts are taken over all training words
+weighted by how often they occur, and each distinct word is spelled once.
 The mixer learns online from every training word, each time with that word's own occurrence taken
 out of the counts, so it learns how far to trust them on new text. Tables have a fixed size.
 
-Documents are scored in slices. A slice lists its distinct words; word counts and prices are joined
-to these lists, not to every word of every text, so a frequent word is one row per slice.
+Documents are scored in slices. A slice lists its distinct words and pairs of words; word counts,
+prices and pair counts are joined to these lists, not to every word of every text, so a frequent
+word or pair is one row per slice. A pair that occurs in one slice only is not sent back to it.
 
 Defined cases: null and blank texts consist of the end; repeated rows are scored alike; without any
 training text every bit has probability 1/2; an empty table gives an empty result; further columns
@@ -25,12 +31,14 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .frames import binary_array, map_batches, ship_package, store, text_slices
@@ -50,11 +58,13 @@ STEP_BYTES = 1 << 16
 LEARN_BYTES = 1 << 14
 LEARNING_RATE = 0.02
 PRIOR = 0.4
+# Levels of how often a word before was met, and steps of evidence (quarters of a power of ten).
+PAIR_LEVELS, PAIR_STEPS, LOWEST_STEP = 32, 128, -32
 
 
 def slices(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Word lists: one row per document (word numbers and counts) and one per slice (its words and
-    how often they occur in training documents)."""
+    """Word lists: one row per document (the numbers of its pairs, in order) and one per slice (its
+    words and pairs, and how often they occur in training documents)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -67,27 +77,35 @@ def slices(docs: DataFrame, key: str, text: str) -> DataFrame:
                 flat = list(chain.from_iterable(texts))
                 place = {w: i for i, w in enumerate(dict.fromkeys(flat))}
                 at = np.fromiter(map(place.__getitem__, flat), np.int64, len(flat))
-                trained = np.bincount(at[np.repeat(~held, lengths)], minlength=len(place))
-                pairs, counts = np.unique(np.repeat(np.arange(len(texts)) << 32, lengths) | at, return_counts=True)
-                sizes = 4 * np.bincount(pairs >> 32, minlength=len(texts))
+                learned = np.repeat(~held, lengths)
+                trained = np.bincount(at[learned], minlength=len(place))
+                before = np.r_[0, at[:-1]]
+                before[np.cumsum(lengths) - lengths] = place[b""]
+                pairs, which = np.unique(before << 32 | at, return_inverse=True)
+                first, second = pairs >> 32, pairs & 0xFFFFFFFF
+                hashes = np.frombuffer(b"".join(blake2b(w, digest_size=8).digest() for w in place), np.uint64)
+                listed = {
+                    "first": first.astype("<u4"), "second": second.astype("<u4"),
+                    "hashes": mix(hashes[first] * BASE + hashes[second]), "met": np.bincount(which[learned], minlength=len(pairs)).astype("<i8"),
+                }
                 n = len(texts)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.full(n + 1, number)),
                         pa.concat_arrays([keys, pa.nulls(1, keys.type)]),
                         pa.array([*held.tolist(), None], pa.bool_()),
-                        binary_array((pairs & 0xFFFFFFFF).astype("<u4"), np.r_[sizes, 0]),
-                        binary_array(counts.astype("<u4"), np.r_[sizes, 0]),
+                        binary_array(which.astype("<u4"), np.r_[4 * lengths, 0]),
                         pa.array([None] * n + [list(place)], pa.list_(pa.binary())),
                         pa.array([None] * n + [trained], pa.list_(pa.int64())),
+                        *(pa.array([None] * n + [x.tobytes()], pa.binary()) for x in listed.values()),
                     ],
-                    ["slice", "key", "held_out", "places", "counts", "words", "trained"],
+                    ["slice", "key", "held_out", "pairs", "words", "trained", *listed],
                 )
                 number += 1
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    schema = f"slice bigint, key {kind}, held_out boolean, places binary, counts binary, words array<binary>, trained array<bigint>"
+    schema = f"slice bigint, key {kind}, held_out boolean, pairs binary, words array<binary>, trained array<bigint>, first binary, second binary, hashes binary, met binary"
     return map_batches(rows, run, schema)
 
 
@@ -229,6 +247,40 @@ def price_words(words: DataFrame, table, weights: np.ndarray, correction: np.nda
     return map_batches(words.select("word", "c"), run, "word binary, c bigint, price double")
 
 
+def count_pairs(lists: DataFrame) -> DataFrame:
+    """How often each pair of a slice occurs in all training documents, where others have it too."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, hashes, met in zip(*(batch.column(x) for x in ("slice", "hashes", "met"))):
+                pair = np.frombuffer(hashes.as_buffer(), "<i8")
+                columns = [np.full(len(pair), number.as_py()), np.arange(len(pair)), pair, np.frombuffer(met.as_buffer(), "<i8")]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["slice", "place", "pair", "met"])
+
+    rows = map_batches(lists.filter("words is not null").select("slice", "hashes", "met"), run, "slice bigint, place bigint, pair bigint, met bigint")
+    return rows.withColumn("c", F.sum("met").over(Window.partitionBy("pair"))).filter("c <> met").select("slice", "place", "c")
+
+
+def evidence(pair: np.ndarray, before: np.ndarray, price: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The level of the word before, and the power of ten by which a pair's share of its occurrences
+    exceeds the spelled probability."""
+    with np.errstate(divide="ignore"):
+        power = np.where(pair > 0, np.log10(np.maximum(pair, 0)) - np.log10(np.maximum(before, 1)) - price, -np.inf)
+    return np.minimum(np.ceil(np.log2(1 + np.maximum(before, 0))).astype(np.int64), PAIR_LEVELS - 1), power
+
+
+def pair_weights(hits: np.ndarray) -> np.ndarray:
+    """The most likely weight of the word before at each level, from pairs by level and evidence."""
+    odds = np.r_[0, 10.0 ** ((np.arange(1, PAIR_STEPS) + LOWEST_STEP) / 4)]
+    weights = np.full((PAIR_LEVELS, 1), 0.5)
+    for _ in range(200):
+        due = weights * odds / (weights * odds + 1 - weights)
+        weights = ((hits * due).sum(axis=1, keepdims=True) + 0.5) / (hits.sum(axis=1, keepdims=True) + 1)
+    # A word that was never met says nothing of the next.
+    weights[0] = 0
+    return weights[:, 0]
+
+
 def score(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: held_out (not learned from), token counts, the smoothed unigram score,
     the model's log10 probability, and its bits per byte of words."""
@@ -244,22 +296,58 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
     table = spark.sparkContext.broadcast(count_bits(known, tasks))
     weights, correction = learn_mixer(known, tasks, table)
     priced = listed.join(price_words(words, table, weights, correction), "word").select("slice", "place", "c", "price", F.length("word").alias("size"))
+    found = priced.unionByName(count_pairs(lists), allowMissingColumns=True)
 
-    def add(docs: pa.Table, words: pa.Table) -> pa.Table:
-        order = np.argsort(words["place"].to_numpy())
-        c, price, size = (words[x].to_numpy()[order] for x in ("c", "price", "size"))
+    def add(docs: pa.Table, found: pa.Table) -> pa.Table:
+        listed = docs.filter(pc.is_valid(docs["first"]))
+        first, second, met = (np.frombuffer(listed[x][0].as_buffer(), kind) for x, kind in (("first", "<u4"), ("second", "<u4"), ("met", "<i8")))
+        words, pairs = found.filter(pc.is_valid(found["price"])).sort_by("place"), found.filter(pc.is_null(found["price"]))
+        c, price, size = (words[x].to_numpy() for x in ("c", "price", "size"))
         base = np.log10((c + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
-        each = {x: [] for x in ("n_tokens", "n_known", "base_score", "score", "n_bytes")}
-        for places, counts in zip(docs["places"], docs["counts"]):
-            at, n = np.frombuffer(places.as_buffer(), "<u4"), np.frombuffer(counts.as_buffer(), "<u4").astype(np.int64)
-            for name, value in zip(each, (n.sum(), n[c[at] > 0].sum(), n @ base[at], n @ price[at], n @ (size[at] + 1))):
-                each[name].append(value)
-        return pa.table({"key": docs["key"], "held_out": docs["held_out"], **each})
+        counts = met.copy()
+        counts[pairs["place"].to_numpy()] = pairs["c"].to_numpy()
+        texts = docs.filter(pc.is_null(docs["first"]))
+        parts = [np.frombuffer(x.as_buffer(), "<u4") for x in texts["pairs"]]
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        at, text = np.concatenate(parts).astype(np.int64), np.repeat(np.arange(len(parts)) << 32, lengths)
+        learned = np.repeat(~texts["held_out"].to_numpy(), lengths)
+
+        def own(x: np.ndarray) -> np.ndarray:
+            _, which, times = np.unique(text | x, return_inverse=True, return_counts=True)
+            return np.where(learned, times[which], 0)
+
+        before, word = first[at].astype(np.int64), second[at]
+        level, power = evidence(counts[at] - own(at), c[before] - own(before), price[word])
+        step = np.where(np.isinf(power), 0, np.clip(np.rint(4 * np.maximum(power, -99)) - LOWEST_STEP, 1, PAIR_STEPS - 1)).astype(np.int64)
+        hits = np.bincount((level * PAIR_STEPS + step)[learned], minlength=PAIR_LEVELS * PAIR_STEPS).astype(np.float64)
+        sums = {"n_known": (c > 0).astype(np.int64), "base_score": base, "spelled": price, "n_bytes": size.astype(np.int64) + 1}
+        rows = pa.table({
+            "key": texts["key"], "held_out": texts["held_out"], "n_tokens": lengths,
+            **{name: np.add.reduceat(x[word], np.cumsum(lengths) - lengths) for name, x in sums.items()},
+            "levels": binary_array(level.astype(np.uint8), lengths), "powers": binary_array(power.astype("<f4"), 4 * lengths),
+            "hits": pa.nulls(len(texts), pa.binary()),
+        })
+        return pa.concat_tables([rows, pa.table({"hits": [hits.tobytes()]})], promote_options="default").select(rows.column_names)
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"key {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, n_bytes bigint"
-    texts = lists.filter("words is null").select(F.col("slice").alias("of"), "key", "held_out", "places", "counts")
-    scored = texts.groupBy("of").cogroup(priced.groupBy("slice")).applyInArrow(add, schema)
+    schema = f"key {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, spelled double, n_bytes bigint, levels binary, powers binary, hits binary"
+    texts = lists.select(F.col("slice").alias("of"), "key", "held_out", "pairs", "first", "second", "met")
+    weighed = store(texts.groupBy("of").cogroup(found.groupBy("slice")).applyInArrow(add, schema), "pair-evidence", compression="zstd")
+    hits = np.zeros((PAIR_LEVELS, PAIR_STEPS))
+    for row in weighed.filter("hits is not null").select("hits").toLocalIterator():
+        hits += np.frombuffer(row["hits"]).reshape(hits.shape)
+    with np.errstate(divide="ignore"):
+        follows, spelled = np.log(pair_weights(hits)), np.log1p(-pair_weights(hits))
+
+    @F.arrow_udf("double")
+    def gain(levels: pa.Array, powers: pa.Array) -> pa.Array:
+        out = []
+        for a, b in zip(levels, powers):
+            level, power = np.frombuffer(a.as_buffer(), np.uint8), np.frombuffer(b.as_buffer(), "<f4").astype(np.float64)
+            out.append(np.logaddexp(follows[level] + power * math.log(10), spelled[level]).sum() / math.log(10))
+        return pa.array(out, pa.float64())
+
+    scored = weighed.filter("hits is null").withColumn("score", F.col("spelled") + gain("levels", "powers"))
     return scored.select(
         F.col("key").alias(key), "held_out", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
         "base_score", "score", (-F.col("score") * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"),

@@ -31,6 +31,17 @@ def test_scores(spark):
     assert rows[202].bits_per_byte > 2 * unseen[0].bits_per_byte
 
 
+def test_word_order_counts(spark):
+    draw = random.Random(2)
+    order = ["stone", "water", "window", "letter", "garden", "evening", "bridge", "candle"]
+    held = [i for i in range(400) if zlib.crc32(str(i).encode()) % 10 == 0]
+    texts = [" ".join(order * 4) for _ in range(400)]
+    for i in held[::2]:
+        texts[i] = " ".join(draw.sample(order * 4, 32))
+    rows = {r.doc_id: r for r in lm_scoring.score(documents(spark, texts)).collect()}
+    assert max(rows[i].score for i in held[::2]) < min(rows[i].score for i in held[1::2]) - 10
+
+
 def test_pipeline_stages_pass_documents_on(spark):
     docs = spark.read.parquet(f"{data_dir('odd')}/documents.parquet")
     columns = docs.columns
