@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from . import embedding_dedup, line_dedup, lm_scoring, near_dedup, packing, piece_codec, quality_rules, token_files
+from . import embedding_dedup, line_dedup, lm_scoring, near_dedup, packing, piece_codec, quality_rules, token_files, vector_search
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -76,3 +76,25 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The links and the group of near copies of every vector."""
     return embedding_dedup.groups(table(spark, folder, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = table(spark, folder, "embeddings")
+    return vector_search.nearest(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """Number of runs, the strongest run and digests of all runs and of the collapsed text, from the
+    result of ``word_runs.find_runs``."""
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "strongest.start",
+        "strongest.length",
+        "strongest.period",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
