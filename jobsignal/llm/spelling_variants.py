@@ -1,8 +1,9 @@
 """Spelling variants: each word of a vocabulary with the far more frequent word one letter away.
 
-Two words of six letters or more that differ by one inserted, deleted or replaced letter share their
-first three or their last three letters. These make the blocks in which words are compared; a large
-block is dealt into chunks, and each pair of chunks is compared in a task of its own.
+Two words that differ by one inserted, deleted or replaced letter share the first or the last half of
+the shorter one's letters. So a word is compared in four blocks: with words of its own length or one letter
+more, and with words of one letter less, that have either half in common. A large block is dealt into
+chunks, and each pair of chunks is compared for itself.
 
 Words are compared by a bit-sliced index: for every position and letter, one bit for each word of the
 block that has the letter there. A word is looked up letter by letter. Bit-parallel steps carry
@@ -32,8 +33,8 @@ from pyspark.sql import functions as F
 from .frames import map_batches, ship_package, store, text_slices
 
 LEAST_LETTERS, LEAST_COUNT, RATIO = 6, 5, 5
-SHARED = 3
-CHUNK, CELL_WORDS = 2048, 4096
+# Most words of a chunk, words compared by one index on average, and indexes of a task.
+CHUNK, CELL_WORDS, TASK_CELLS = 2048, 4096, 16
 # Latin letters in lower-cased UTF-8: a to z and U+00C0 to U+00FF.
 LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")
 
@@ -63,8 +64,9 @@ def bit_rows(labels: np.ndarray, kinds: int, width: int) -> np.ndarray:
     return np.packbits(marks, axis=1, bitorder="little").view("<u8")
 
 
-def near_pairs(words: list[str], own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (a, b) where word b differs from word a by exactly one letter and own[b] == other[a].
+def near_pairs(words: list[str], own: np.ndarray, other: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (a, b) where word b differs from word a by exactly one letter, own[b] == other[a], and the
+    shorter of them (either, if equally long) has least[a] letters.
 
     ``words`` come longest first.
     """
@@ -103,7 +105,8 @@ def near_pairs(words: list[str], own: np.ndarray, other: np.ndarray) -> tuple[np
         at = np.searchsorted(known, wanted)
         return sized[np.where(np.r_[known, -1][at] == wanted, at, len(known))]
 
-    near = replaced & long(lengths) | missing & long(lengths - 1) | (added | agree) & long(lengths + 1)
+    not_shorter = replaced & long(lengths) | (added | agree) & long(lengths + 1)
+    near = np.where((lengths == least)[:, None], not_shorter, missing & long(lengths - 1))
     rows, columns = np.nonzero(near)
     item, bit = np.nonzero(np.unpackbits(near[rows, columns].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
     return rows[item], columns[item] * 64 + bit
@@ -114,12 +117,13 @@ def compare_block(cell: pa.Table) -> pa.Table:
     words = cell["word"].to_pylist()
     order = sorted(range(len(words)), key=lambda i: -len(words[i]))
     words = [words[i] for i in order]
-    n, end, block, chunk, partner = (cell[c].to_numpy()[order] for c in ("n", "end", "block", "chunk", "partner"))
+    n, end, least, block, chunk, partner = (cell[c].to_numpy()[order] for c in ("n", "end", "least", "block", "chunk", "partner"))
     # A word meets the words of its own block that are in the partner chunk.
     labels = np.unique(np.r_["1", [block, chunk], [block, partner]], axis=1, return_inverse=True)[1].reshape(2, -1)
-    a, b = near_pairs(words, labels[0], labels[1])
-    # Pairs that share both ends meet twice; those of the blocks by first letters count.
-    again = np.array([end[i] == 1 and words[i][:SHARED] == words[j][:SHARED] for i, j in zip(a.tolist(), b.tolist())], bool)
+    a, b = near_pairs(words, labels[0], labels[1], least)
+    # Pairs that share both halves meet twice; those of the blocks by first letters count.
+    half = (least // 2).tolist()
+    again = np.array([end[i] == 1 and words[i][: half[i]] == words[j][: half[i]] for i, j in zip(a.tolist(), b.tolist())], bool)
     a, b = a[~again], b[~again]
     place = np.empty(len(words), np.int64)
     place[sorted(range(len(words)), key=words.__getitem__)] = np.arange(len(words))
@@ -137,20 +141,26 @@ def compare_block(cell: pa.Table) -> pa.Table:
 def near_words(vocabulary: DataFrame, size: int) -> DataFrame:
     """(word, n_near, near_n, near) for the words of a ``vocabulary`` of ``size`` rows (word, n) that
     have near words: their number, and the most frequent one with its count."""
+    length = F.char_length("word")
+    entries = vocabulary.select("word", "n", F.explode(F.array(length, length - 1)).alias("least"))
+    half = (F.col("least") / 2).cast("int")
     ends = F.array(
-        F.struct(F.lit(0).alias("end"), F.substring("word", 1, SHARED).alias("letters")),
-        F.struct(F.lit(1).alias("end"), F.substring("word", -SHARED, SHARED).alias("letters")),
+        F.struct(F.lit(0).alias("end"), F.substr("word", F.lit(1), half).alias("letters")),
+        F.struct(F.lit(1).alias("end"), F.substr("word", -half, half).alias("letters")),
     )
-    entries = vocabulary.select("word", "n", F.inline(ends))
-    sizes = entries.groupBy("end", "letters").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    chunks = sizes.select("end", "letters", F.ceil(F.col("members") / CHUNK).alias("chunks"))
-    dealt = entries.join(chunks, ["end", "letters"]).withColumn("chunk", F.pmod(F.xxhash64("word"), "chunks"))
+    entries = entries.select("word", "n", "least", F.inline(ends))
+    key = ["least", "end", "letters"]
+    sizes = entries.groupBy(key).agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    chunks = sizes.select(*key, F.ceil(F.col("members") / CHUNK).alias("chunks"))
+    dealt = entries.join(chunks, key).withColumn("chunk", F.pmod(F.xxhash64("word"), "chunks"))
     met = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - 1)))
-    met = met.withColumn("block", F.xxhash64("end", "letters", F.least("chunk", "partner"), F.greatest("chunk", "partner")))
-    cells = max(1, 2 * size // CELL_WORDS)
+    met = met.withColumn("block", F.xxhash64(*key, F.least("chunk", "partner"), F.greatest("chunk", "partner")))
+    cells = max(1, 4 * size // CELL_WORDS)
     ship_package(vocabulary.sparkSession)
+    # The work of a task follows its words, not their bytes, so the number of tasks is set here.
     found = (
-        met.select("word", "n", "end", "block", "chunk", "partner", F.pmod("block", F.lit(cells)).alias("cell"))
+        met.select("word", "n", "end", "least", "block", "chunk", "partner", F.pmod("block", F.lit(cells)).alias("cell"))
+        .repartition(-(-cells // TASK_CELLS), "cell")
         .groupBy("cell")
         .applyInArrow(compare_block, "word string, n_near bigint, near_n bigint, near string")
     )
@@ -173,8 +183,8 @@ def follow(forms: DataFrame, most_steps: int) -> DataFrame:
 def variants(words: DataFrame, least_letters: int = LEAST_LETTERS, least_count: int = LEAST_COUNT, ratio: int = RATIO) -> DataFrame:
     """One row for each word of ``words`` (word, n) with enough letters and occurrences: word, n,
     n_near, form and form_n (null without a form) and root (the word itself without a form)."""
-    if least_letters < 2 * SHARED or ratio < 2:
-        raise ValueError(f"words need {2 * SHARED} letters at least, and forms twice the count")
+    if least_letters < 3 or ratio < 2:
+        raise ValueError("words need three letters at least, and forms twice the count")
     counted = words.filter(F.char_length("word") >= least_letters).groupBy("word").agg(F.sum("n").alias("n"))
     vocabulary = store(counted.filter(F.col("n") >= least_count), "vocabulary")
     size, most = vocabulary.agg(F.count(F.lit(1)), F.coalesce(F.max("n"), F.lit(0))).first()
