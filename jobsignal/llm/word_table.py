@@ -14,33 +14,35 @@ from .frames import ragged
 
 # About 100 MB a worker.
 KNOWN_WORDS = 500_000
+JOINED = 64
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+MARKED = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)").fullmatch
 
 
 class WordTable:
-    """Ids of the words met so far, as one flat array; started anew when it is full.
+    """Ids of the words met so far, as one flat array. A full table keeps the half met most often.
 
     ``encode_words`` maps a list of distinct words to their flat ids and the number of ids of each.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = KNOWN_WORDS):
         self.encode_words, self.most = encode_words, most
-        self._clear()
-
-    def _clear(self) -> None:
         self.number: dict[str, int] = {}
-        self.ids, self.starts, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # The arrays have room for more than is in use: ``used`` ids of ``len(number)`` words.
+        self.used = 0
+        self.ids, self.starts, self.lengths, self.met = (np.zeros(1024, t) for t in (np.int32, np.int64, np.int64, np.int64))
 
     def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids of texts given as word lists, and the number of ids of each text."""
         if len(self.number) > self.most:
-            self._clear()
+            self._keep_frequent()
         words = list(chain.from_iterable(texts))
         at = np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(at < 0).tolist()
         if missing:
             self._add(list(dict.fromkeys([words[i] for i in missing])))
             at[missing] = [self.number[words[i]] for i in missing]
+        self.met += np.bincount(at, minlength=len(self.met))
         lengths = self.lengths[at]
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         ends = np.r_[0, np.cumsum(lengths)][np.r_[0, np.cumsum(sizes)]]
@@ -48,10 +50,30 @@ class WordTable:
 
     def _add(self, fresh: list[str]) -> None:
         ids, lengths = self.encode_words(fresh)
-        self.number.update(zip(fresh, range(len(self.number), len(self.number) + len(fresh))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, ids])
+        first, last = len(self.number), len(self.number) + len(fresh)
+        self.number.update(zip(fresh, range(first, last)))
+        self.starts, self.lengths, self.met = (with_room(x, last) for x in (self.starts, self.lengths, self.met))
+        self.ids = with_room(self.ids, self.used + len(ids))
+        self.starts[first:last] = self.used + np.cumsum(lengths) - lengths
+        self.lengths[first:last] = lengths
+        self.ids[self.used : self.used + len(ids)] = ids
+        self.used += len(ids)
+
+    def _keep_frequent(self) -> None:
+        words = list(self.number)
+        kept = np.sort(np.argsort(-self.met[: len(words)], kind="stable")[: self.most // 2])
+        lengths = self.lengths[kept]
+        self.ids = self.ids[ragged(self.starts[kept], lengths)]
+        self.starts, self.lengths, self.met = np.cumsum(lengths) - lengths, lengths, self.met[kept]
+        self.used = len(self.ids)
+        self.number = {words[i]: n for n, i in enumerate(kept.tolist())}
+
+
+def with_room(values: np.ndarray, size: int) -> np.ndarray:
+    """The array with room for ``size`` values, and for half as many again where it has to grow."""
+    if size <= len(values):
+        return values
+    return np.concatenate([values, np.zeros(size + size // 2 - len(values), values.dtype)])
 
 
 @functools.lru_cache(maxsize=1)
@@ -63,25 +85,44 @@ def tokenizer_words(path: str) -> WordTable:
 
     tokenizer = Tokenizer.from_file(path)
 
-    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    suffix = tokenizer.model.end_of_word_suffix
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[i for token, i in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+
+    def encode_each(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum())), lengths
 
-    # Words that differ only in case or a last full stop or comma share the entry of their letters.
+    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Words of letters are encoded many at a time, which halves the cost, and parted at word ends.
+        plain = np.fromiter((LETTERS(w) is not None for w in words), bool, len(words))
+        letters = [w for w, x in zip(words, plain.tolist()) if x]
+        joined, _ = encode_each([" ".join(letters[i : i + JOINED]) for i in range(0, len(letters), JOINED)])
+        last = np.flatnonzero(ends[joined])
+        if len(last) != len(letters):
+            return encode_each(words)
+        others, sizes = encode_each([w for w, x in zip(words, plain.tolist()) if not x])
+        place = np.argsort(np.r_[np.flatnonzero(plain), np.flatnonzero(~plain)])
+        lengths = np.r_[np.diff(np.r_[-1, last]), sizes]
+        starts = np.cumsum(lengths) - lengths
+        return np.r_[joined, others][ragged(starts[place], lengths[place])], lengths[place]
+
+    # Words that differ only in case or the marks after them share the entry of their letters.
     plain = WordTable(encode_words)
     return WordTable(lambda words: plain.encode(list(map(plain_parts, words))))
 
 
 def plain_parts(word: str) -> list[str]:
-    """A word of Latin letters as its lower-case letters and its last mark, else the word itself.
+    """A word of Latin letters as its lower-case letters and the marks after them, else the word itself.
 
     The tokenizer lower-cases letters and never merges them with marks.
     """
-    letters = word[:-1] if word[-1:] in (".", ",") else word
-    if not LETTERS(letters):
+    found = MARKED(word)
+    if not found:
         return [word]
-    return [letters.lower()] if letters is word else [letters.lower(), word[-1]]
+    letters, marks = found.groups()
+    return [letters.lower(), marks] if marks else [letters.lower()]
 
 
 def encode_with_end(table: WordTable, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:

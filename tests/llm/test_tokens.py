@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from jobsignal.llm import packing, piece_codec, token_files
+from jobsignal.llm.word_table import encode_with_end, tokenizer_words
 
 from .rows import TEXTS, documents
 
@@ -50,6 +51,21 @@ def test_token_files_round_trip(spark, scratch_dir):
         start += len(want)
 
 
+def test_a_full_word_table_keeps_frequent_words_and_right_ids():
+    table = tokenizer_words(WORDS)
+    most, table.most = table.most, 300
+    draw = random.Random(9)
+    common = ["The", "of,", "É", "naïve.", "it's", "3rd", "ÀÉ", "Odd&%%", "so'", "a''b"]
+    try:
+        for _ in range(20):
+            texts = [" ".join(draw.choice(common) if draw.random() < 0.5 else "".join(draw.choices("abcdÉ1-.", k=5)) for _ in range(80)) for _ in range(3)]
+            ids, lengths = encode_with_end(table, texts, 7)
+            assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == [ids_of(t, 7) for t in texts]
+        assert set(common) <= set(table.number) and len(table.number) < 1000
+    finally:
+        table.most = most
+
+
 def test_changed_stream_is_noticed():
     ids = np.random.default_rng(0).integers(0, 50, 40_000)
     x = token_files.encode_blocks(ids)
