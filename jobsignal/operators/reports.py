@@ -11,7 +11,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_up_scaled
@@ -176,11 +176,18 @@ def skill_frequency_raw(jobs: DataFrame, n: int = 25) -> DataFrame:
     return _top_by(tokens, "skill", "count", n)
 
 
-def top_skills_in_category(jobs: DataFrame, category: str, n: int = 20) -> DataFrame:
-    tokens = jobs.filter(F.col("category") == F.lit(category)).select(
-        F.explode(report_skill_pieces(F.col("skills_norm"))).alias("skill")
-    )
-    return _top_by(tokens, "skill", "count", n)
+def top_skills_in_category(jobs: DataFrame, category: str | None = None, n: int = 20) -> DataFrame:
+    """The most frequent skills of one category, of all postings (``ALL``), or by default of both: one list
+    for every choice of the page. Skills are counted once per category; 'All' adds these counts up."""
+    if category not in (None, ALL):
+        jobs = jobs.filter(F.col("category") == category)
+    pieces = jobs.select("category", F.explode(report_skill_pieces(F.col("skills_norm"))).alias("skill"))
+    counts = pieces.groupBy("category", "skill").agg(F.count(F.lit(1)).alias("n"))
+    choices = {None: F.array(F.lit(ALL), F.col("category")), ALL: F.array(F.lit(ALL))}.get(category, F.array("category"))
+    listed = counts.select(F.explode(choices).alias("category"), "skill", "n").filter("category is not null")
+    summed = listed.groupBy("category", "skill").agg(F.sum("n").alias("count"))
+    best = Window.partitionBy("category").orderBy(F.col("count").desc(), F.col("skill").asc())
+    return summed.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= n).drop("place")
 
 
 def posting_categories(jobs: DataFrame) -> DataFrame:

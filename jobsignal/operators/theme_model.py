@@ -11,13 +11,14 @@ Python.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, Normalizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_even_scaled
@@ -34,6 +35,7 @@ REG_PARAM = 1e-3
 MAX_ITER = 200
 TOLERANCE = 1e-3
 TRAIN_PARTITIONS = 4
+FOLDS = 5
 
 
 class TooFewLabels(ValueError):
@@ -124,6 +126,21 @@ def train_theme_model(training_set: DataFrame) -> ThemeModel:
     return ThemeModel(scoring, labels)
 
 
+def theme_model_check(training_set: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Every labelled skill with the theme that a model trained on other skills predicts.
+
+    The skills of each theme are dealt over the folds in turn, so every model learns every theme that
+    has two skills or more. The result is as small as the training set.
+    """
+    turn = F.row_number().over(Window.partitionBy("seed_theme").orderBy(F.xxhash64("skill"), "skill"))
+    dealt = training_set.select("skill", "seed_theme").withColumn("fold", turn % folds).persist()
+    predicted = [
+        train_theme_model(dealt.filter(F.col("fold") != k)).predict(dealt.filter(F.col("fold") == k), "skill") for k in range(folds)
+    ]
+    rows = functools.reduce(DataFrame.unionByName, predicted)
+    return rows.select("skill", "seed_theme", F.col("ml_theme").alias("predicted_theme"), F.col("ml_confidence").alias("confidence"))
+
+
 def training_summary(training_set: DataFrame, model: ThemeModel) -> DataFrame:
     """Per theme: labelled skills and the share the fitted model assigns back to that theme."""
     scored = model.predict(training_set, "skill")

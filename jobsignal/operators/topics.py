@@ -91,9 +91,10 @@ def role_trend_30d(clean: DataFrame) -> DataFrame:
     return agg.select("job_role", "c1", "c0", _trend(F.col("c1"), F.col("c0")).alias("trend_30d"))
 
 
-def _minmax(c: str) -> Column:
-    """(x - min) / (max - min) * 100 over all rows of the (small) topic table; 0 when flat."""
-    w = Window.partitionBy()
+def _minmax(c: str, *by: str) -> Column:
+    """(x - min) / (max - min) * 100 over all rows of the (small) topic table, or over those with the same
+    ``by``; 0 when flat."""
+    w = Window.partitionBy(*by)
     lo, hi = F.min(c).over(w), F.max(c).over(w)
     return F.when(hi.isNull() | (hi == lo), F.lit(0.0)).otherwise((F.col(c) - lo) / (hi - lo) * 100.0)
 
@@ -118,29 +119,33 @@ def score_topics(clean: DataFrame, min_volume: int = MIN_VOLUME) -> DataFrame:
         .agg(*_topic_aggs(), F.count_if("_w1").alias("_c1"), F.count_if("_w0").alias("_c0"))
         .filter(F.col("volume") >= min_volume)
     )
+    return rank_topics(topics.withColumn("trend_30d", _trend(F.col("_c1"), F.col("_c0")))).select(SCORE_COLUMNS)
+
+
+def rank_topics(topics: DataFrame, *by: str) -> DataFrame:
+    """Add rates, scores, label and rank to topics with their counts, each value of ``by`` ranked for itself."""
     vol = F.col("volume")
     rated = topics.select(
-        *AGGREGATE_COLUMNS,
+        "*",
         (F.col("remote_count") / vol).alias("remote_rate"),
         (F.col("hybrid_count") / vol).alias("hybrid_rate"),
         (F.col("senior_count") / vol).alias("senior_rate"),
         F.log1p(vol.cast("double")).alias("log_volume"),
-        _trend(F.col("_c1"), F.col("_c0")).alias("trend_30d"),
     ).withColumn(
         "salary_proxy",
         sum((F.col(c) * w for c, w in SALARY_WEIGHTS.items()), F.lit(0.0)),
     )
     scored = (
-        rated.withColumn("volume_score", _minmax("log_volume"))
-        .withColumn("salary_score", _minmax("salary_proxy"))
-        .withColumn("breadth_score", sum((_minmax(c) * w for c, w in BREADTH_WEIGHTS.items()), F.lit(0.0)))
+        rated.withColumn("volume_score", _minmax("log_volume", *by))
+        .withColumn("salary_score", _minmax("salary_proxy", *by))
+        .withColumn("breadth_score", sum((_minmax(c, *by) * w for c, w in BREADTH_WEIGHTS.items()), F.lit(0.0)))
     )
     score = round_half_even_scaled(sum((F.col(c) * w for c, w in SCORE_WEIGHTS.items()), F.lit(0.0)), 1)
     labelled = scored.withColumn("course_opportunity_score", score).withColumn(
         "opportunity_label", opportunity_label(F.col("course_opportunity_score"))
     )
-    rank = F.row_number().over(Window.orderBy(F.col("course_opportunity_score").desc(), F.col("job_role").asc()))
-    return labelled.withColumn("rank", rank.cast("bigint")).select(SCORE_COLUMNS)
+    best_first = Window.partitionBy(*by).orderBy(F.col("course_opportunity_score").desc(), F.col("job_role").asc())
+    return labelled.withColumn("rank", F.row_number().over(best_first).cast("bigint"))
 
 
 def topic_breakdown(clean: DataFrame, ranked: DataFrame, dimension: str) -> DataFrame:

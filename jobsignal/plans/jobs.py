@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, demand, locations, pairs, postings, reports, skills, theme_model, topics, trend
+from ..operators import approx, bundles, demand, history, locations, pairs, postings, reports, skills, theme_model, topics, trend
 from ..operators.reports import NO_FILTER, DashboardFilter
 from ..session import new_run_dir
 from .tables import JobTables
@@ -110,6 +110,11 @@ def train_skill_theme_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return theme_model.training_summary(t.training_set, t.model)
 
 
+def theme_model_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Themes predicted for the labelled skills by models that never saw them."""
+    return theme_model.theme_model_check(JobTables(spark, base_dir).training_set)
+
+
 def skill_theme_map(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 5000 most frequent skills with rule theme, learned theme and confidence (written)."""
     return publish_result(spark, "skill_theme_map", JobTables(spark, base_dir).theme_map)
@@ -149,6 +154,11 @@ def score_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_result(spark, "topic_rankings", JobTables(spark, base_dir).ranked)
 
 
+def ranking_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The topic ranking as it stood at each month's end, with the change of every rank."""
+    return history.ranking_history(JobTables(spark, base_dir).clean)
+
+
 def topic_country_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Postings per ranked role and search country (written)."""
     t = JobTables(spark, base_dir)
@@ -243,6 +253,11 @@ def skill_pairs_full(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs.skill_pairs_full(JobTables(spark, base_dir).linked_skills)
 
 
+def skill_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs and triples of skills that at least 2 % of the skill rows ask for together, with their lift."""
+    return bundles.skill_bundles(JobTables(spark, base_dir).linked_skills)
+
+
 def skill_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 100 most common skill pairs within published posting rows."""
     return pairs.skill_cooccurrence(JobTables(spark, base_dir).merged)
@@ -351,9 +366,8 @@ def skill_frequency_raw(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_skills_in_category(spark: SparkSession, base_dir: str, category: str | None = None) -> DataFrame:
-    """Top 20 skills among postings of one category (default: the first seed theme)."""
-    t = JobTables(spark, base_dir)
-    return reports.top_skills_in_category(t.jobs, category or t.seeds.themes[0])
+    """Top 20 skills among postings of every category and of all (default), or of one choice."""
+    return reports.top_skills_in_category(JobTables(spark, base_dir).jobs, category)
 
 
 def posting_categories(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -250,6 +250,40 @@ def current_skill_frequency(spark: SparkSession, out_dir: str) -> DataFrame:
     return sinks.read_latest(spark, os.path.join(out_dir, "log"), ["skill"], SKILL_COUNT_SCHEMA)
 
 
+# --- skill demand per role from two live feeds -----------------------------------------------------
+
+ROLE_SKILL_SCHEMA = StructType([StructField(c, StringType()) for c in ("job_role", "skill")] + [StructField("postings", LongType())])
+
+
+def start_role_skills(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Count, per role and skill, the postings that ask for the skill, while postings and skill lists
+    arrive as separate feeds.
+
+    Each feed is reduced to its new (link, role) and (link, skill) pairs, and a stream-stream join holds
+    them in its state until their counterpart arrives, however late. As no pair enters twice, each
+    match comes out once, whatever the order of arrival. A micro-batch only adds its new
+    matches, counted, to a log; nothing stored is read or changed. The state keeps every pair, since
+    a counterpart may always follow: it grows with the feeds and is spread by link.
+    """
+    postings = clean_postings(read_feed_stream(spark, source_dir, "job_postings", files_per_trigger))
+    roles = postings.select("job_link", F.col("search_position").alias("job_role")).dropDuplicates()
+    tokens = clean_skill_tokens(read_feed_stream(spark, source_dir, "job_skills", files_per_trigger))
+    matches = roles.join(tokens.select("job_link", "skill").dropDuplicates(), "job_link")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("job_role", "skill").agg(F.count(F.lit(1)).alias("postings"))
+        sinks.append_batch(counts, os.path.join(out_dir, "log"), batch_id)
+
+    return _start(matches, handle, os.path.join(out_dir, "_checkpoint"), "append", available_now)
+
+
+def current_role_skills(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The sum of all micro-batches; a replayed batch has the same rows again and counts once."""
+    log = sinks.read_log(spark, os.path.join(out_dir, "log"), ROLE_SKILL_SCHEMA)
+    added = log.groupBy("job_role", "skill", sinks.BATCH_COLUMN).agg(F.max("postings").alias("postings"))
+    return added.groupBy("job_role", "skill").agg(F.sum("postings").alias("postings"))
+
+
 # --- jobs: run a stream over a table folder to completion and return its table -----------------
 
 
@@ -285,3 +319,10 @@ def streaming_skill_frequency_job(spark: SparkSession, base_dir: str) -> DataFra
     out = new_run_dir(spark, "streaming_skill_frequency")
     _run(start_skill_frequency(spark, base_dir, read_table(spark, base_dir, "job_postings"), out))
     return current_skill_frequency(spark, out)
+
+
+def streaming_role_skills_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream both feeds of ``base_dir``; postings per role and skill once every row has arrived."""
+    out = new_run_dir(spark, "streaming_role_skills")
+    _run(start_role_skills(spark, base_dir, out))
+    return current_role_skills(spark, out)

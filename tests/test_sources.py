@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 
 import pytest
@@ -34,6 +35,23 @@ def test_csv_columns_are_found_by_name(spark, scratch_dir):
         read_csv_feed(spark, path, "job_summaries")
 
 
+def test_csv_text_arrives_unchanged(spark, scratch_dir):
+    # Made-up texts that CSV readers often change.
+    texts = ["  outer blanks ", "back\\slash\\", 'a "quoted\\" part', "two\r\nlines\n\n", "tab\tand, comma", "NA", "#5", None]
+    path = os.path.join(scratch_dir, "skills.csv")
+    with open(path, "w", newline="") as fh:
+        csv.writer(fh, quoting=csv.QUOTE_NOTNULL).writerows([("job_skills", "job_link"), *((t, str(i)) for i, t in enumerate(texts))])
+    got = {int(r.job_link): r.job_skills for r in read_csv_feed(spark, path, "job_skills").collect()}
+    assert [got[i] for i in range(len(texts))] == texts
+
+
+def test_csv_lines_may_end_in_cr_lf(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "skills.csv")
+    with open(path, "w", newline="") as fh:
+        fh.write("job_link,job_skills\r\nl1,sql\r\nl2,\r\n")
+    assert sorted(read_csv_feed(spark, path, "job_skills").collect()) == [("l1", "sql"), ("l2", None)]
+
+
 def test_multiline_csv_summaries(spark, scratch_dir):
     # Made-up summaries with a quoted comma, doubled quotes and a line break.
     text = 'job_link,job_summary\nl1,"First line, with comma\nsecond ""quoted"" line"\nl2,NA\nl3,\n'

@@ -57,6 +57,25 @@ def test_held_out_accuracy(tables):
     assert acc >= 0.6
 
 
+def test_check_predicts_every_skill_unseen(tables, monkeypatch):
+    trained = []
+    real = theme_model.train_theme_model
+
+    def noting(training_set):
+        trained.append({r.skill for r in training_set.select("skill").collect()})
+        return real(training_set)
+
+    monkeypatch.setattr(theme_model, "train_theme_model", noting)
+    rows = theme_model.theme_model_check(tables.training_set, folds=3).collect()
+    seeds = {r.skill: r.seed_theme for r in tables.training_set.collect()}
+    assert {r.skill: r.seed_theme for r in rows} == seeds and len(rows) == len(seeds)
+    # Each skill is left out by exactly one model.
+    assert len(trained) == 3 and all(sum(s not in t for t in trained) == 1 for s in seeds)
+    assert all(r.predicted_theme in set(seeds.values()) and 0 < r.confidence <= 1 for r in rows)
+    themes = list(seeds.values())
+    assert sum(r.predicted_theme == r.seed_theme for r in rows) > max(map(themes.count, themes))
+
+
 def test_too_few_labels_fail(spark, tables):
     with pytest.raises(theme_model.TooFewLabels, match="seed-labelled"):
         theme_model.skill_theme_training_set(tables.skill_ranks, tables.seeds, min_labeled=100_000)

@@ -30,11 +30,19 @@ def test_categories_are_distinct_and_sorted(categorised):
 
 
 def test_top_skills_of_one_category(categorised):
-    assert [tuple(r) for r in reports.top_skills_in_category(categorised, "data").collect()] == [("sql", 2), ("python", 1)]
-    assert [tuple(r) for r in reports.top_skills_in_category(categorised, "data", n=1).collect()] == [("sql", 2)]
+    assert {tuple(r) for r in reports.top_skills_in_category(categorised, "data").collect()} == {("data", "sql", 2), ("data", "python", 1)}
+    assert [tuple(r) for r in reports.top_skills_in_category(categorised, "data", n=1).collect()] == [("data", "sql", 2)]
     assert reports.top_skills_in_category(categorised, "none").collect() == []
 
 
+def test_top_skills_of_every_choice(categorised):
+    everything = {("All", "sql", 4), ("All", "python", 2)}
+    got = reports.top_skills_in_category(categorised, n=2).collect()
+    assert {tuple(r) for r in got} == everything | {("data", "sql", 2), ("data", "python", 1), ("care", "first aid", 1), ("care", "sql", 1)}
+    assert {tuple(r) for r in reports.top_skills_in_category(categorised, "All", n=2).collect()} == everything
+    assert {(r["skill"], r["count"]) for r in reports.skill_frequency_raw(categorised, 2).collect()} == {x[1:] for x in everything}
+
+
 def test_confident_themes_include_the_threshold_and_order_ties_by_name(theme_map):
     assert [r.skill for r in reports.confident_skill_themes(theme_map).collect()] == ["sql", "first aid", "python"]
     assert [r.skill for r in reports.confident_skill_themes(theme_map, min_conf=0.7, n=1).collect()] == ["sql"]
