@@ -36,6 +36,15 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(\\*)({CONTROL_TAILS})", "$1$2$3")
 
 
+def escape_role(role: Column) -> Column:
+    """A role that neither closes its mark early nor makes it the mark of an end."""
+    return F.regexp_replace(F.regexp_replace(escape(role), r"\|(\\*)>", r"|\\$1>"), r"\A(\\*end)\z", r"\\$1")
+
+
+def unescape_role(role: Column) -> Column:
+    return unescape(F.regexp_replace(F.regexp_replace(role, r"\A\\(\\*end)\z", "$1"), r"\|\\(\\*)>", "|$1>"))
+
+
 def format_examples(turns: DataFrame, conv: str = "conv_id") -> DataFrame:
     """Examples of all conversations: conv, example number, text, and the loss mask's start and
     length in it (code points; length null where nothing is trainable)."""
@@ -44,7 +53,7 @@ def format_examples(turns: DataFrame, conv: str = "conv_id") -> DataFrame:
     gathered = turns.groupBy(F.col(conv).alias("conv_id")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def rendered(t: Column) -> Column:
-        head = F.concat(F.lit("<|"), escape(t["role"]), F.lit("|>"))
+        head = F.concat(F.lit("<|"), escape_role(t["role"]), F.lit("|>"))
         return F.struct((t["role"] == ASSISTANT).alias("reply"), F.length(head).alias("head"), F.concat(head, escape(t["text"]), F.lit(END)).alias("text"))
 
     def examples(parts: Column) -> Column:
@@ -67,9 +76,9 @@ def read_turns(text: Column) -> Column:
     """The turns (role, text) of an example's text."""
 
     def turn(x: Column) -> Column:
-        cut = F.instr(x, "|>")
+        cut = F.locate("|>", x, 3)
         return F.struct(
-            unescape(F.substring(x, F.lit(3), cut - 3)).alias("role"),
+            unescape_role(F.substring(x, F.lit(3), cut - 3)).alias("role"),
             unescape(F.substring(x, cut + 2, F.length(x))).alias("text"),
         )
 

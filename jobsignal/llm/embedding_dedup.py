@@ -85,8 +85,8 @@ def groups(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", s
     """One row per vector: key, n_links, component_id (the smallest key of its component) and kept."""
     kind = vectors.schema[key].dataType.simpleString()
     values = F.col(vector).cast("array<double>")
-    norm = F.sqrt(F.aggregate(values, F.lit(0.0), lambda s, x: s + x * x))
-    sound = F.coalesce(F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & (norm > 0), F.lit(False))
+    finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    sound = F.coalesce(finite & F.exists(values, lambda x: x != 0), F.lit(False))
     rows = vectors.select(F.col(key).alias("key"), F.when(sound, values).alias("vector"))
     rows = rows.withColumn("class", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
     classes = store(

@@ -25,15 +25,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import let, store, unused
+from .frames import WHITE_SPACE, let, store, unused
 
 BOILERPLATE_RATIO = 0.005
 MIN_PAGES = 5
 
 
+def is_blank(line: Column) -> Column:
+    return F.btrim(line, F.lit(WHITE_SPACE)) == ""
+
+
 def line_hashes(text: Column) -> Column:
     """A 64-bit hash of each distinct line that is not blank."""
-    return F.array_distinct(F.transform(F.filter(F.split(text, "\n"), lambda x: F.btrim(x) != ""), lambda x: F.xxhash64(x)))
+    return F.array_distinct(F.transform(F.filter(F.split(text, "\n"), lambda x: ~is_blank(x)), lambda x: F.xxhash64(x)))
 
 
 def boilerplate(pages: DataFrame, host: str, text: str, ratio: float, min_pages: int) -> DataFrame:
@@ -69,7 +73,7 @@ def drop_boilerplate(
     # The host's list is looked through once per page, not once per line.
     kept = let(
         F.array_intersect(line_hashes(F.col(text)), F.col(found)),
-        lambda gone: F.filter(F.split(F.col(text), "\n"), lambda x: ~F.array_contains(gone, F.xxhash64(x)) | (F.btrim(x) == "")),
+        lambda gone: F.filter(F.split(F.col(text), "\n"), lambda x: ~F.array_contains(gone, F.xxhash64(x)) | is_blank(x)),
     )
     cleaned = F.when(F.col(found).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     joined = pages.withColumn(site, of).join(known, site, "left").withColumn(text, cleaned)

@@ -68,6 +68,14 @@ def test_vector_links_equal_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(len(vectors), len(got)))
 
 
+def test_tiny_vectors_link_and_an_empty_table_has_no_groups(spark):
+    rows = [(0, [1e-170, 0.0]), (1, [1e-170, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 5e-324])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.groups(table).collect()}
+    assert got == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (0, 3)}
+    assert embedding_dedup.groups(table.limit(0)).count() == 0
+
+
 def test_sketches_never_show_more_differences_than_there_are():
     draw = np.random.default_rng(1)
     for common, only in ((0, 5), (150, 12), (3000, 400)):

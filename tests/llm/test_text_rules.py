@@ -51,6 +51,13 @@ def test_boilerplate_lines_go_from_their_host_only(spark):
     assert got[100].text == "menu\nstory 0\n"
 
 
+def test_blank_lines_stay_whatever_white_space_they_hold(spark):
+    texts = [f"menu\r\n\r\n \t\nstory {i}\r\n" for i in range(9)]
+    got = line_dedup.drop_boilerplate(documents(spark, texts)).collect()
+    assert sorted(r.text for r in got) == [f"\r\n \t\nstory {i}\r\n" for i in range(9)]
+    assert line_dedup.drop_boilerplate(documents(spark, texts).limit(0)).count() == 0
+
+
 def test_shared_lines_go_at_any_rate_and_host_size(spark):
     # Pages of each host, and on how many of them a line stands: those that go, those that stay.
     hosts = {1000: ((100, 30, 10), (4, 2)), 200: ((20, 5), (4, 2)), 8: ((8, 5), (4,)), 4: ((4, 3), (2,)), 2: ((2,), ()), 1: ((), (1,))}
@@ -79,6 +86,16 @@ def test_chat_examples_read_back(spark):
     assert said == {1: len(nasty) + 1, 2: 0}
 
 
+def test_any_text_may_be_a_role(spark):
+    # Made-up roles that look like parts of the template.
+    roles = ["a|>b", "end", r"\end", "end\n", ">", "|", "|>", r"|\>", "<|end|>", "<|", "\\", "assistant", ""]
+    frame = spark.createDataFrame([(i, 0, r, f"|>{r}<|") for i, r in enumerate(roles)], "conv_id bigint, turn bigint, role string, text string")
+    examples = chat_format.format_examples(frame)
+    read = examples.select("conv_id", chat_format.read_turns(examples["text"]).alias("turns")).collect()
+    assert {r.conv_id: [tuple(t) for t in r.turns] for r in read} == {i: [(r, f"|>{r}<|")] for i, r in enumerate(roles)}
+    assert chat_format.summarise(chat_format.format_examples(frame.limit(0))).count() == 0
+
+
 def test_longest_url_rule_decides(spark):
     rules = spark.createDataFrame(
         [("org", "/", "allow"), ("a.org", "/x", "block"), ("a.org", "/x", "allow"), ("com", "/de/", "block"), (None, "/", "block")], url_filter.RULE_SCHEMA
