@@ -161,8 +161,9 @@ def topic_breakdown(clean: DataFrame, ranked: DataFrame, dimension: str) -> Data
 
 
 MAX_LINKS_PER_ROLE = 2000
-# Hash buckets a role's rows are split into before its first links are taken.
-LINK_BUCKETS = 64
+# Hash buckets a role's rows are split into before its first links are taken, and how many of them are
+# merged at a time.
+LINK_BUCKETS, LINK_FAN_IN = 64, 8
 
 
 def first_links_per_role(
@@ -170,20 +171,23 @@ def first_links_per_role(
 ) -> DataFrame:
     """Per ranked role its first ``max_links`` posting rows by link; ``slot`` numbers them.
 
-    A hot role may hold a large share of all rows, so the top-k runs in two stages: first the
-    ``max_links`` smallest links within each (role, hash bucket of the link) - rows of one link
-    share a bucket - spread over ``buckets`` tasks; then the final ``max_links`` per role over at
-    most ``buckets * max_links`` survivors. The result is exact: a row among a role's first k is
-    also among the first k of its bucket.
+    A hot role may hold a large share of all rows, so the top-k runs as a tree: first the ``max_links``
+    smallest links within each (role, hash bucket of the link), spread over ``buckets`` tasks; then
+    ``LINK_FAN_IN`` buckets at a time are merged into one, until one is left. However many buckets there
+    are, a merge sees ``LINK_FAN_IN * max_links`` rows at most. The result is exact: a row among a role's
+    first k is also among the first k of each of its buckets.
     """
     rows = clean.select(F.col("search_position").alias("job_role"), "job_link").join(
         ranked.select("job_role"), "job_role", "left_semi"
     )
-    bucket = F.pmod(F.xxhash64("job_link"), F.lit(buckets))
-    in_bucket = F.row_number().over(Window.partitionBy("job_role", "_bucket").orderBy("job_link"))
-    survivors = rows.withColumn("_bucket", bucket).withColumn("_r", in_bucket).filter(F.col("_r") <= max_links)
-    slot = F.row_number().over(Window.partitionBy("job_role").orderBy("job_link"))
-    return survivors.withColumn("slot", slot.cast("bigint")).filter(F.col("slot") <= max_links).select("job_role", "job_link", "slot")
+    place = F.row_number().over(Window.partitionBy("job_role", "_bucket").orderBy("job_link")).cast("bigint")
+    first = rows.withColumn("_bucket", F.pmod(F.xxhash64("job_link"), F.lit(buckets)))
+    while True:
+        first = first.withColumn("slot", place).filter(F.col("slot") <= max_links)
+        if buckets == 1:
+            return first.select("job_role", "job_link", "slot")
+        buckets = -(-buckets // LINK_FAN_IN)
+        first = first.withColumn("_bucket", F.floor(F.col("_bucket") / LINK_FAN_IN))
 
 
 def picked_link_roles(first_links: DataFrame) -> DataFrame:

@@ -12,10 +12,11 @@ per key. Counts only grow, and the final table equals the batch aggregation over
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
@@ -160,13 +161,20 @@ def _week_close(week_start, lateness_days: int):
     return week_start.cast("timestamp") + F.expr(f"INTERVAL {7 + lateness_days} DAYS")
 
 
+def _last_closed_week(clock: dt.datetime, lateness_days: int) -> Column:
+    """The latest day on which a week may have begun that is closed at ``clock``; a constant, so that
+    the log's partitions can be pruned by it."""
+    return F.lit(clock - dt.timedelta(days=7 + lateness_days)).cast("date")
+
+
 def start_weekly_role_counts(spark: SparkSession, source_dir: str, out_dir: str, lateness_days: int = LATENESS_DAYS, files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Weekly postings per role; rows processed after a week's allowance are tallied as late.
 
     Every micro-batch appends the changed (role, week) counts to ``log`` (partitioned by week so
     later reads prune), advances the stream's arrival clock - the latest processing time seen,
     stored per batch in ``clock`` - and emits into ``emitted`` the weeks whose allowance the clock
-    has just passed, plus corrected rows of weeks closed earlier that received late rows. A
+    has just passed, plus corrected rows of weeks closed earlier that received late rows. Of the log
+    it reads only the partitions of the weeks it closes, so each week is read once. A
     replayed batch recomputes the same clock and appends identical rows, which readers collapse.
     """
     raw = read_feed_stream(spark, source_dir, "job_postings", files_per_trigger)
@@ -189,11 +197,11 @@ def start_weekly_role_counts(spark: SparkSession, source_dir: str, out_dir: str,
             sinks.append_batch(spark.createDataFrame([(clock,)], CLOCK_SCHEMA), clock_dir, batch_id)
             if clock is None:
                 return
-            closes = _week_close(F.col("week_start"), lateness_days)
-            newly_closed = current_weekly_role_counts(spark, out_dir, lateness_days=lateness_days, keep_arrival=True).filter(
-                (closes <= F.lit(clock)) & ((closes > F.lit(prev)) if prev is not None else F.lit(True))
-            )
-            corrected = batch.filter((closes <= F.lit(prev)) if prev is not None else F.lit(False))
+            week, last = F.col("week_start"), _last_closed_week(clock, lateness_days)
+            closed_before = (week <= _last_closed_week(prev, lateness_days)) if prev is not None else F.lit(False)
+            current = current_weekly_role_counts(spark, out_dir, lateness_days=lateness_days, keep_arrival=True)
+            newly_closed = current.filter((week <= last) & ~closed_before)
+            corrected = batch.filter(closed_before)
             sinks.append_batch(newly_closed.unionByName(corrected), emitted_dir, batch_id)
         finally:
             batch.unpersist()
