@@ -43,8 +43,17 @@ K1, B = 1.2, 0.75
 PIECES = "key {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
+def count_terms(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids of each document with their counts, both flat, and how many each document has."""
+    n = len(lengths)
+    # Short numbers sort in half the time.
+    kind, bits = (np.uint32, 16) if max(n, int(ids.max(initial=0)) + 1) <= 1 << 16 else (np.uint64, 32)
+    pairs, counts = np.unique(np.repeat(np.arange(n, dtype=kind) << kind(bits), lengths) | ids.astype(kind), return_counts=True)
+    return (pairs & kind((1 << bits) - 1)).astype(np.int32), counts, np.bincount((pairs >> kind(bits)).astype(np.int64), minlength=n)
+
+
 def encode_terms(docs: DataFrame, tokenizer_path: str, end_id: int, key: str, text: str) -> DataFrame:
-    """Per document: a row number, the key, its ids, and its distinct ids with their counts."""
+    """Per document: a row number, the key, its ids, and its distinct ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = tokenizer_words(tokenizer_path)
@@ -53,18 +62,14 @@ def encode_terms(docs: DataFrame, tokenizer_path: str, end_id: int, key: str, te
             for part in text_slices(batch):
                 ids, lengths = encode_with_end(table, part.column(1).to_pylist(), end_id)
                 n = len(lengths)
-                pairs, counts = np.unique(np.repeat(np.arange(n) << 32, lengths) | ids, return_counts=True)
-                terms = np.bincount(pairs >> 32, minlength=n)
-                columns = [
-                    pa.array(np.arange(row, row + n)), part.column(0), binary_array(ids.astype("<u4"), 4 * lengths),
-                    list_array((pairs & 0xFFFFFFFF).astype(np.int32), terms), list_array(counts.astype(np.int32), terms),
-                ]
+                terms, _, sizes = count_terms(ids, lengths)
+                columns = [pa.array(np.arange(row, row + n)), part.column(0), binary_array(ids.astype("<u4"), 4 * lengths), list_array(terms, sizes)]
                 row += n
-                yield pa.RecordBatch.from_arrays(columns, ["row", "key", "ids", "terms", "counts"])
+                yield pa.RecordBatch.from_arrays(columns, ["row", "key", "ids", "terms"])
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return map_batches(rows, run, f"row bigint, key {kind}, ids binary, terms array<int>, counts array<int>")
+    return map_batches(rows, run, f"row bigint, key {kind}, ids binary, terms array<int>")
 
 
 def bm25(idf: np.ndarray, counts: np.ndarray, length: np.ndarray | int, mean_length: float) -> np.ndarray:
@@ -73,10 +78,11 @@ def bm25(idf: np.ndarray, counts: np.ndarray, length: np.ndarray | int, mean_len
 
 def pivot_weights(encoded: DataFrame, idf: np.ndarray, mean_length: float) -> np.ndarray:
     """Unit BM25 vectors of PIVOTS documents, by term and pivot; pivots alike stand side by side."""
-    drawn = encoded.filter(F.size("terms") > 1).orderBy(F.xxhash64("row"), "row").limit(PIVOTS).select("terms", "counts").collect()
+    drawn = encoded.filter(F.size("terms") > 1).orderBy(F.xxhash64("row"), "row").limit(PIVOTS).select("ids").collect()
     weights = np.zeros((len(idf), PIVOTS), np.float32)
-    for i, (terms, counts) in enumerate(drawn):
-        weights[terms, i] = bm25(idf[terms], np.array(counts), sum(counts), mean_length)
+    for i, row in enumerate(drawn):
+        terms, counts = np.unique(np.frombuffer(row["ids"], "<u4"), return_counts=True)
+        weights[terms, i] = bm25(idf[terms], counts, counts.sum(), mean_length)
     weights /= np.maximum(np.linalg.norm(weights, axis=0), 1e-9)
     alike = weights.T @ weights
     chain = [0]
@@ -186,9 +192,8 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_id",
         table = table.sort_by("row").combine_chunks()
         data = [np.frombuffer(x.as_buffer(), "<u4") for x in table["ids"]]
         lengths = np.array([len(x) for x in data])
-        sizes = np.array([len(x) for x in table["terms"]])
-        flat = [table[c].combine_chunks().flatten().to_numpy().astype(np.int64) for c in ("terms", "counts")]
-        pieces = np.array(fill_windows(lengths, Index(*flat, sizes, lengths, idf, mean_length), window))
+        terms, counts, sizes = count_terms(np.concatenate(data), lengths)
+        pieces = np.array(fill_windows(lengths, Index(terms, counts, sizes, lengths, idf, mean_length), window))
         doc, start, length, sequence, offset = pieces.T
         ids = np.concatenate([data[d][s : s + n] for d, s, n in zip(doc, start, length)])
         columns = [
@@ -199,4 +204,5 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_id",
 
     ship_package(docs.sparkSession)
     schema = PIECES.format(kind=docs.schema[key].dataType.simpleString())
-    return deal(encoded, idf, mean_length, n_docs, shards).groupBy("shard").applyInArrow(fill, schema).withColumnRenamed("key", key)
+    dealt = deal(encoded, idf, mean_length, n_docs, shards).select("shard", "row", "key", "ids")
+    return dealt.groupBy("shard").applyInArrow(fill, schema).withColumnRenamed("key", key)
