@@ -78,9 +78,10 @@ def bm25(idf: np.ndarray, counts: np.ndarray, length: np.ndarray | int, mean_len
 
 def pivot_weights(encoded: DataFrame, idf: np.ndarray, mean_length: float) -> np.ndarray:
     """Unit BM25 vectors of PIVOTS documents, by term and pivot; pivots alike stand side by side."""
-    drawn = encoded.filter(F.size("terms") > 1).orderBy(F.xxhash64("row"), "row").limit(PIVOTS).select("ids").collect()
+    rows = encoded.filter(F.size("terms") > 1).select("row").orderBy(F.xxhash64("row"), "row").limit(PIVOTS).collect()
+    drawn = encoded.filter(F.col("row").isin([r["row"] for r in rows])).select("row", "ids").collect()
     weights = np.zeros((len(idf), PIVOTS), np.float32)
-    for i, row in enumerate(drawn):
+    for i, row in enumerate(sorted(drawn, key=lambda r: r["row"])):
         terms, counts = np.unique(np.frombuffer(row["ids"], "<u4"), return_counts=True)
         weights[terms, i] = bm25(idf[terms], counts, counts.sum(), mean_length)
     weights /= np.maximum(np.linalg.norm(weights, axis=0), 1e-9)
@@ -97,10 +98,14 @@ def deal(encoded: DataFrame, idf: np.ndarray, mean_length: float, n_docs: int, s
     if shards == 1:
         return encoded.withColumn("shard", F.lit(0).cast("bigint"))
     pivots = encoded.sparkSession.sparkContext.broadcast(pivot_weights(encoded, idf, mean_length))
+    # Most terms are in no pivot and add nothing.
+    telling = encoded.sparkSession.sparkContext.broadcast(pivots.value.any(axis=1))
 
     @F.arrow_udf("bigint")
     def place(terms: pa.Array, spread: pa.Array) -> pa.Array:
         flat, ends = terms.flatten().to_numpy(), np.cumsum(terms.value_lengths().to_numpy())
+        told = telling.value[flat]
+        flat, ends = flat[told], np.r_[0, np.cumsum(told)][ends]
         likeness = np.array([pivots.value[x].sum(axis=0) for x in np.split(flat, ends[:-1])])
         number = np.zeros(len(terms), np.int64)
         for best in np.argsort(-likeness, axis=1, kind="stable")[:, :BEST_PIVOTS].T:
