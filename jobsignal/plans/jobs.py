@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approx, bundles, demand, history, locations, pairs, postings, reports, skills, theme_model, topics, trend
+from ..operators import adverts, approx, bundles, courses, demand, described, history, locations, pairs, postings, reports, skills, theme_model, topics, trend
 from ..operators.reports import NO_FILTER, DashboardFilter
 from ..session import new_run_dir
 from .tables import JobTables
@@ -499,3 +499,29 @@ def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 def trend_threshold_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trend label counts under thresholds taken from the percentiles of the fitted roles."""
     return trend.trend_threshold_percentiles(JobTables(spark, base_dir).weekly)
+
+
+# --- courses and vacancies ---------------------------------------------------------------------------
+
+
+def similar_roles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five roles whose postings ask for the most similar skills, for every role."""
+    t = JobTables(spark, base_dir)
+    return courses.similar_roles(t.clean, t.tokens)
+
+
+def course_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten courses that together prepare for the most postings."""
+    t = JobTables(spark, base_dir)
+    return courses.course_portfolio(t.clean, t.tokens)
+
+
+def described_skills(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The frequent skills that every posting lists or names in its texts."""
+    t = JobTables(spark, base_dir)
+    return described.described_skills(t.clean, t.feeds.skills, t.feeds.summaries, t.tokens, skills.skill_frequency(t.tokens))
+
+
+def vacancies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vacancies, each with all postings that advertise it again."""
+    return adverts.vacancies(JobTables(spark, base_dir).clean)

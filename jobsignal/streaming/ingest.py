@@ -22,8 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from .. import schemas
-from ..operators.postings import clean_postings, rejected_postings
+from ..operators.postings import clean_postings, latest_versions, rejected_postings
 from ..operators.skills import clean_skill_tokens, linked_skill_rows
+from ..operators.topics import score_topics
 from ..session import checkpoint_root, new_run_dir
 from ..sources.feeds import read_table
 from . import sinks
@@ -292,6 +293,35 @@ def current_role_skills(spark: SparkSession, out_dir: str) -> DataFrame:
     return added.groupBy("job_role", "skill").agg(F.sum("postings").alias("postings"))
 
 
+# --- live ranking ------------------------------------------------------------------------------------
+
+RANKING_MIN_VOLUME = 20
+
+
+def start_latest_postings(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep the latest version of every posting while postings arrive, in any order.
+
+    The state holds one version per link. A micro-batch logs the links it has rows of, each with the version
+    that holds now, so an older version that arrives late logs the same one again.
+    """
+    arriving = clean_postings(read_feed_stream(spark, source_dir, "job_postings", files_per_trigger), keep_processed_time=True)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sinks.append_batch(batch, os.path.join(out_dir, "log"), batch_id)
+
+    return _start(latest_versions(arriving), handle, os.path.join(out_dir, "_checkpoint"), "update", available_now)
+
+
+def current_ranking(spark: SparkSession, out_dir: str, min_volume: int = RANKING_MIN_VOLUME) -> DataFrame:
+    """The topic ranking over the latest version of every posting that has arrived so far.
+
+    A version takes the place of the one before in the log's current table, and with it in every count: a
+    city or company that only the earlier version named is gone from its role.
+    """
+    fields = latest_versions(clean_postings(spark.createDataFrame([], schemas.JOB_POSTINGS), keep_processed_time=True)).schema
+    return score_topics(sinks.read_latest(spark, os.path.join(out_dir, "log"), ["job_link"], fields), min_volume)
+
+
 # --- jobs: run a stream over a table folder to completion and return its table -----------------
 
 
@@ -334,3 +364,10 @@ def streaming_role_skills_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_run_dir(spark, "streaming_role_skills")
     _run(start_role_skills(spark, base_dir, out))
     return current_role_skills(spark, out)
+
+
+def live_ranking_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the postings feed of ``base_dir``; the topic ranking once every row has arrived."""
+    out = new_run_dir(spark, "live_ranking")
+    _run(start_latest_postings(spark, base_dir, out))
+    return current_ranking(spark, out)
