@@ -296,6 +296,7 @@ def current_role_skills(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- live ranking ------------------------------------------------------------------------------------
 
 RANKING_MIN_VOLUME = 20
+RANKING_COLUMNS = ["rank", "job_role", "volume", "city_count", "company_count", "course_opportunity_score", "opportunity_label", "trend_30d"]
 
 
 def start_latest_postings(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
@@ -319,7 +320,7 @@ def current_ranking(spark: SparkSession, out_dir: str, min_volume: int = RANKING
     city or company that only the earlier version named is gone from its role.
     """
     fields = latest_versions(clean_postings(spark.createDataFrame([], schemas.JOB_POSTINGS), keep_processed_time=True)).schema
-    return score_topics(sinks.read_latest(spark, os.path.join(out_dir, "log"), ["job_link"], fields), min_volume)
+    return score_topics(sinks.read_latest(spark, os.path.join(out_dir, "log"), ["job_link"], fields), min_volume).select(RANKING_COLUMNS)
 
 
 # --- jobs: run a stream over a table folder to completion and return its table -----------------

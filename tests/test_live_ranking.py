@@ -31,5 +31,5 @@ def test_later_versions_replace_earlier_ones(spark, scratch_dir):
         known = arrived[0]
         for more in arrived[1:]:
             known = known.union(more)
-        want = sorted(map(tuple, score_topics(latest_posting_per_link(known), 3).collect()))
+        want = sorted(map(tuple, score_topics(latest_posting_per_link(known), 3).select(ingest.RANKING_COLUMNS).collect()))
         assert sorted(map(tuple, ingest.current_ranking(spark, out, 3).collect())) == want and want
