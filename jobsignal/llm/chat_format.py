@@ -19,8 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import let
-
 ASSISTANT = "assistant"
 END = "<|end|>"
 # What may follow "<" or "[" in a control string: the template's marks, sentence marks, instruction
@@ -56,18 +54,17 @@ def format_examples(turns: DataFrame, conv: str = "conv_id") -> DataFrame:
         head = F.concat(F.lit("<|"), escape_role(t["role"]), F.lit("|>"))
         return F.struct((t["role"] == ASSISTANT).alias("reply"), F.length(head).alias("head"), F.concat(head, escape(t["text"]), F.lit(END)).alias("text"))
 
-    def examples(parts: Column) -> Column:
-        last = F.size(parts) - 1
-        ends = F.filter(F.sequence(F.lit(0), last), lambda i: parts[i]["reply"] | (i == last))
-        return F.transform(ends, lambda i: F.struct(F.array_join(F.slice(parts["text"], F.lit(1), i), "").alias("context"), parts[i].alias("part")))
-
-    each = gathered.select("conv_id", F.posexplode(let(F.transform("turns", rendered), examples)).alias("example", "x"))
-    part = F.col("x.part")
+    # One row per example before any context is built, so only one example is in memory at a time.
+    parts = gathered.select("conv_id", F.transform("turns", rendered).alias("parts"))
+    last = F.size("parts") - 1
+    ends = F.filter(F.sequence(F.lit(0), last), lambda i: F.col("parts")[i]["reply"] | (i == last))
+    each = parts.select("conv_id", "parts", F.posexplode(ends).alias("example", "at"))
+    context, part = F.array_join(F.slice("parts.text", F.lit(1), F.col("at")), ""), F.col("parts")[F.col("at")]
     return each.select(
         "conv_id",
         "example",
-        F.concat("x.context", part["text"]).alias("text"),
-        (F.length("x.context") + part["head"]).alias("loss_start"),
+        F.concat(context, part["text"]).alias("text"),
+        (F.length(context) + part["head"]).alias("loss_start"),
         F.when(part["reply"], F.length(part["text"]) - part["head"] - len(END)).alias("loss_length"),
     )
 
