@@ -59,13 +59,15 @@ def format_examples(turns: DataFrame, conv: str = "conv_id") -> DataFrame:
     last = F.size("parts") - 1
     ends = F.filter(F.sequence(F.lit(0), last), lambda i: F.col("parts")[i]["reply"] | (i == last))
     each = parts.select("conv_id", "parts", F.posexplode(ends).alias("example", "at"))
-    context, part = F.array_join(F.slice("parts.text", F.lit(1), F.col("at")), ""), F.col("parts")[F.col("at")]
-    return each.select(
+    text = F.array_join(F.slice("parts.text", F.lit(1), F.col("at") + 1), "")
+    whole = each.select("conv_id", "example", text.alias("text"), F.col("parts")[F.col("at")].alias("part"))
+    reply = F.length("part.text") - F.col("part.head")
+    return whole.select(
         "conv_id",
         "example",
-        F.concat(context, part["text"]).alias("text"),
-        (F.length(context) + part["head"]).alias("loss_start"),
-        F.when(part["reply"], F.length(part["text"]) - part["head"] - len(END)).alias("loss_length"),
+        "text",
+        (F.length("text") - reply).alias("loss_start"),
+        F.when(F.col("part.reply"), reply - len(END)).alias("loss_length"),
     )
 
 
