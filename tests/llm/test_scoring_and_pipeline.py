@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import zlib
+from pathlib import Path
 
 import corpus_pipeline
 from jobsignal.llm import lm_scoring
@@ -52,3 +53,14 @@ def test_pipeline_stages_pass_documents_on(spark):
         docs = kept
     packed = corpus_pipeline.run(spark, data_dir("odd"))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
+
+
+def test_stored_tables_stay_smaller_than_the_texts(spark):
+    draw = random.Random(3)
+    vocabulary = [f"{draw.choice('bcdfgklmnprst')}{i:x}" for i in range(20000)]
+    texts = [" ".join(vocabulary[int(20000 * draw.random() ** 3)] for _ in range(300)) for _ in range(4000)]
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(root.rglob("*.parquet"))
+    assert lm_scoring.score(documents(spark, texts)).count() == len(texts)
+    stored = sum(f.stat().st_size for f in set(root.rglob("*.parquet")) - earlier if f.is_file())
+    assert stored < sum(map(len, texts))
