@@ -35,3 +35,11 @@ def test_counts_do_not_depend_on_order_or_restarts(spark, scratch_dir, first, se
             arrive(name, part, half)
         ingest.start_role_skills(spark, source, out, files_per_trigger=1).awaitTermination()
         assert rows(ingest.current_role_skills(spark, out)) == (want if complete else {})
+
+
+def test_state_holds_skill_lists_not_single_skills(spark, scratch_dir):
+    query = ingest.start_role_skills(spark, data_dir("sf0.001"), scratch_dir)
+    query.awaitTermination()
+    held = max(sum(op["numRowsTotal"] for op in p["stateOperators"]) for p in query.recentProgress)
+    assert 0 < held < JobTables(spark, data_dir("sf0.001")).tokens.count() / 2
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider")
