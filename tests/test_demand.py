@@ -134,3 +134,11 @@ def test_skill_trend_forecast_brute_force(spark):
         b = sum((x - xm) * (y - ym) for x, y in zip(xs, ys)) / sum((x - xm) ** 2 for x in xs)
         assert abs(r.trend_slope - round(b, 3)) <= 1e-3 + 1e-9
         assert r.trend_label in {"Growing", "Declining", "Stable"}
+
+
+def test_mentions_are_not_grouped_or_sorted_by_link(spark, capsys):
+    t = JobTables(spark, data_dir("sf0.001"))
+    demand.skill_weekly_mentions(t.tokens, t.clean).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan
+    assert "keys=[job_link" not in "".join(line for line in plan.splitlines() if "skill#" in line and "Aggregate" in line)
