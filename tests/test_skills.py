@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from jobsignal.functions.noise import core_noise
 from jobsignal.functions.text import normalise
 from jobsignal.operators import skills
+from jobsignal.plans.tables import JobTables
+
+from .conftest import data_dir
 
 
 def _eval(spark, values, expr):
@@ -64,3 +67,10 @@ def test_full_rule_tokens_drop_more_noise(spark):
     df = spark.createDataFrame(rows, "job_link string, job_skills string")
     got = sorted((r.job_link, r.position, r.skill) for r in skills.clean_skill_tokens_full_rule(df).collect())
     assert got == [("l1", 1, "sql"), ("l1", 4, "python"), ("l2", 1, "sql")]
+
+
+def test_link_skills_are_the_distinct_tokens(spark):
+    t = JobTables(spark, data_dir("odd"))
+    got = [tuple(r) for r in skills.link_skills(t.linked_skills).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == {(r.job_link, r.skill) for r in t.tokens.collect()}
