@@ -92,6 +92,13 @@ def test_small_and_given_tables(spark, small, check):
     assert check(t.clean, t.tokens, 5) > 3
 
 
+def test_courses_that_serve_a_posting(spark):
+    asked = spark.createDataFrame([(list("abcx"),), (list("cdefg"),), (list("ab"),), ([],), (list("abcdef"),)], "skills array<string>")
+    taught = [("r", s) for s in "abc"] + [("s", s) for s in "cdef"] + [("t", s) for s in "xyz"]
+    got = [r.courses for r in courses.serving_courses(asked, ["r", "s", "t"], taught).collect()]
+    assert sorted(got) == [[0], [0, 1], [1]]
+
+
 def test_roles_in_several_blocks(small, monkeypatch):
     monkeypatch.setattr(courses, "ROLES_PER_BLOCK", 2)
     monkeypatch.setattr(courses, "SKILLS_AT_ONCE", 3)
