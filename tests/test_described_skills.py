@@ -6,7 +6,7 @@ import regex
 
 from jobsignal.functions.text import NA_TEXTS
 from jobsignal.operators.described import described_skills
-from jobsignal.operators.skills import clean_skill_tokens, link_skills, linked_skill_rows, skill_frequency
+from jobsignal.operators.skills import clean_skill_tokens, link_skill_lists, linked_skill_rows, skill_frequency
 from jobsignal.plans.tables import JobTables
 
 from .conftest import data_dir
@@ -34,7 +34,7 @@ def check(clean, skills, summaries, top):
     frequent = skill_frequency(tokens, top)
     want = plain_described(clean, skills, summaries, tokens, {r.skill for r in frequent.collect()})
     assert sorted(map(tuple, described_skills(clean, skills, summaries, tokens, frequent).collect())) == want
-    by_link = link_skills(linked_skill_rows(skills, clean))
+    by_link = link_skill_lists(linked_skill_rows(skills, clean))
     assert sorted(map(tuple, described_skills(clean, skills, summaries, by_link, frequent).collect())) == want
     return want
 
