@@ -60,7 +60,7 @@ def encode_terms(docs: DataFrame, tokenizer_path: str, end_id: int, key: str, te
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in text_slices(batch):
-                ids, lengths = encode_with_end(table, part.column(1).to_pylist(), end_id)
+                ids, lengths = encode_with_end(table, part.column(1), end_id)
                 n = len(lengths)
                 terms, _, sizes = count_terms(ids, lengths)
                 columns = [pa.array(np.arange(row, row + n)), part.column(0), binary_array(ids.astype("<u4"), 4 * lengths), list_array(terms, sizes)]

@@ -142,7 +142,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
         for batch in batches:
             for part in text_slices(batch):
-                held.append((part.column(0).to_pylist(), *encode_with_end(table, part.column(1).to_pylist(), end_id)))
+                held.append((part.column(0).to_pylist(), *encode_with_end(table, part.column(1), end_id)))
                 if sum(len(x[1]) for x in held) >= FRAME_TOKENS:
                     yield flush()
                     frame, offset, held = frame + 1, offset + sum(len(x[1]) for x in held), []

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 from collections.abc import Callable
 from itertools import chain, repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from .frames import ragged
 
 # About 100 MB a worker.
 KNOWN_WORDS = 500_000
 JOINED = 64
-LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
-MARKED = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)").fullmatch
+LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+MARKED = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:-@\[-`{-~]*)$"
 
 
 class WordTable:
@@ -42,9 +43,27 @@ class WordTable:
         if missing:
             self._add(list(dict.fromkeys([words[i] for i in missing])))
             at[missing] = [self.number[words[i]] for i in missing]
+        return self._ids(at, np.fromiter(map(len, texts), np.int64, len(texts)))
+
+    def encode_column(self, words: pa.Array, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts given as one column of words and the number of words of each text.
+
+        Arrow numbers the words, so each distinct one is looked up once.
+        """
+        if len(self.number) > self.most:
+            self._keep_frequent()
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        at = np.fromiter(map(self.number.get, distinct, repeat(-1)), np.int64, len(distinct))
+        missing = np.flatnonzero(at < 0)
+        if len(missing):
+            at[missing] = np.arange(len(self.number), len(self.number) + len(missing))
+            self._add([distinct[i] for i in missing.tolist()])
+        return self._ids(at[coded.indices.to_numpy()], sizes)
+
+    def _ids(self, at: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         self.met += np.bincount(at, minlength=len(self.met))
         lengths = self.lengths[at]
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         ends = np.r_[0, np.cumsum(lengths)][np.r_[0, np.cumsum(sizes)]]
         return self.ids[ragged(self.starts[at], lengths)], np.diff(ends)
 
@@ -96,7 +115,7 @@ def tokenizer_words(path: str) -> WordTable:
 
     def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # Words of letters are encoded many at a time, which halves the cost, and parted at word ends.
-        plain = np.fromiter((LETTERS(w) is not None for w in words), bool, len(words))
+        plain = pc.match_substring_regex(pa.array(words, pa.string()), LETTERS).to_numpy(zero_copy_only=False)
         letters = [w for w, x in zip(words, plain.tolist()) if x]
         joined, _ = encode_each([" ".join(letters[i : i + JOINED]) for i in range(0, len(letters), JOINED)])
         last = np.flatnonzero(ends[joined])
@@ -110,22 +129,25 @@ def tokenizer_words(path: str) -> WordTable:
 
     # Words that differ only in case or the marks after them share the entry of their letters.
     plain = WordTable(encode_words)
-    return WordTable(lambda words: plain.encode(list(map(plain_parts, words))))
+    return WordTable(lambda words: plain.encode_column(plain_parts(words), np.full(len(words), 2)))
 
 
-def plain_parts(word: str) -> list[str]:
-    """A word of Latin letters as its lower-case letters and the marks after them, else the word itself.
+def plain_parts(words: list[str]) -> pa.Array:
+    """Two parts of each word, one after the other: of a word of Latin letters its lower-case letters
+    and the marks after them, else the word itself and an empty text.
 
     The tokenizer lower-cases letters and never merges them with marks.
     """
-    found = MARKED(word)
-    if not found:
-        return [word]
-    letters, marks = found.groups()
-    return [letters.lower(), marks] if marks else [letters.lower()]
+    column = pa.array(words, pa.string())
+    found = pc.extract_regex(column, MARKED)
+    first = pc.coalesce(pc.utf8_lower(pc.struct_field(found, "letters")), column)
+    second = pc.fill_null(pc.struct_field(found, "marks"), "")
+    return pa.concat_arrays([first, second]).take(pa.array(np.arange(2 * len(words)).reshape(2, -1).T.ravel()))
 
 
-def encode_with_end(table: WordTable, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def encode_with_end(table: WordTable, texts: pa.Array | list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Flat ids of whole texts, each with ``end_id`` after it, and the number of ids of each."""
-    ids, lengths = table.encode([t.replace("\n", " ").split(" ") if t else [] for t in texts])
+    column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+    words = pc.split_pattern(pc.replace_substring(pc.fill_null(column, ""), "\n", " "), " ")
+    ids, lengths = table.encode_column(words.flatten(), words.value_lengths().to_numpy())
     return np.insert(ids, np.cumsum(lengths), end_id), lengths + 1

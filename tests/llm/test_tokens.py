@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from jobsignal.llm import packing, piece_codec, token_files
-from jobsignal.llm.word_table import encode_with_end, tokenizer_words
+from jobsignal.llm.word_table import WordTable, encode_with_end, tokenizer_words
 
 from .rows import TEXTS, documents
 
@@ -66,6 +66,21 @@ def test_a_full_word_table_keeps_frequent_words_and_right_ids():
         table.most = most
 
 
+def test_repeated_words_are_looked_up_once():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *args):
+            self.lookups += 1
+            return super().get(*args)
+
+    table = WordTable(lambda words: (np.array([len(w) for w in words]), np.ones(len(words), np.int64)))
+    table.number = Counted()
+    ids, lengths = encode_with_end(table, ["of the of", "the\nthe of"], 9)
+    assert ids.tolist() == [2, 3, 2, 9, 3, 3, 2, 9] and lengths.tolist() == [4, 4]
+    assert table.number.lookups == 2
+
+
 def test_changed_stream_is_noticed():
     ids = np.random.default_rng(0).integers(0, 50, 40_000)
     x = token_files.encode_blocks(ids)
