@@ -97,18 +97,22 @@ def deal(encoded: DataFrame, idf: np.ndarray, mean_length: float, n_docs: int, s
     """``encoded`` with the shard of each document."""
     if shards == 1:
         return encoded.withColumn("shard", F.lit(0).cast("bigint"))
-    pivots = encoded.sparkSession.sparkContext.broadcast(pivot_weights(encoded, idf, mean_length))
-    # Most terms are in no pivot and add nothing.
-    telling = encoded.sparkSession.sparkContext.broadcast(pivots.value.any(axis=1))
+    weights = pivot_weights(encoded, idf, mean_length)
+    # Most terms are in no pivot and add nothing; the rows of the others fit a processor's cache.
+    told = weights.any(axis=1)
+    pivots = encoded.sparkSession.sparkContext.broadcast((np.where(told, np.cumsum(told) - 1, -1), weights[told]))
 
     @F.arrow_udf("bigint")
     def place(terms: pa.Array, spread: pa.Array) -> pa.Array:
-        flat, ends = terms.flatten().to_numpy(), np.cumsum(terms.value_lengths().to_numpy())
-        told = telling.value[flat]
-        flat, ends = flat[told], np.r_[0, np.cumsum(told)][ends]
-        likeness = np.array([pivots.value[x].sum(axis=0) for x in np.split(flat, ends[:-1])])
-        number = np.zeros(len(terms), np.int64)
-        for best in np.argsort(-likeness, axis=1, kind="stable")[:, :BEST_PIVOTS].T:
+        row_of, rows = pivots.value
+        flat, ends = row_of[terms.flatten().to_numpy()], np.cumsum(terms.value_lengths().to_numpy())
+        used = flat >= 0
+        flat, ends = flat[used], np.r_[0, np.cumsum(used)][ends]
+        likeness = np.array([rows[x].sum(axis=0) for x in np.split(flat, ends[:-1])])
+        number, each = np.zeros(len(terms), np.int64), np.arange(len(terms))
+        for _ in range(BEST_PIVOTS):
+            best = likeness.argmax(axis=1)
+            likeness[each, best] = -1
             number = number << PIVOT_BITS | best
         return pa.array(number << SPREAD_BITS | spread.to_numpy())
 
