@@ -30,11 +30,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import binary_array, list_array, map_batches, ragged, ship_package, store, text_slices
-from .word_table import encode_with_end, tokenizer_words
+from .frames import binary_array, map_batches, ship_package, store, text_slices
+from .word_table import encode_with_end, largest_id, tokenizer_words
 
 WINDOW = 4096
 SHARD_TOKENS = 1 << 20
+# Text encoded at a time: the more, the fewer distinct words are looked up.
+ENCODED_BYTES = 8 << 20
 # A place in the order is one number: the best pivots, 7 bits each, and 14 bits that part equal lists.
 PIVOTS, PIVOT_BITS, BEST_PIVOTS, SPREAD_BITS = 128, 7, 7, 14
 # Documents drawn for each shard to find where the order is cut.
@@ -52,37 +54,63 @@ def count_terms(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nd
     return (pairs & kind((1 << bits) - 1)).astype(np.int32), counts, np.bincount((pairs >> kind(bits)).astype(np.int64), minlength=n)
 
 
-def encode_terms(docs: DataFrame, tokenizer_path: str, end_id: int, key: str, text: str) -> DataFrame:
-    """Per document: a row number, the key, its ids, and its distinct ids."""
+def encode_terms(docs: DataFrame, tokenizer_path: str, end_id: int, key: str, text: str, kind: np.dtype) -> DataFrame:
+    """Per document: a row number, the key, its ids, and its distinct ids, both as bytes of ``kind``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = tokenizer_words(tokenizer_path)
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, most=ENCODED_BYTES):
                 ids, lengths = encode_with_end(table, part.column(1), end_id)
                 n = len(lengths)
                 terms, _, sizes = count_terms(ids, lengths)
-                columns = [pa.array(np.arange(row, row + n)), part.column(0), binary_array(ids.astype("<u4"), 4 * lengths), list_array(terms, sizes)]
+                columns = [pa.array(np.arange(row, row + n)), part.column(0), *(binary_array(x.astype(kind), kind.itemsize * n) for x, n in ((ids, lengths), (terms, sizes)))]
                 row += n
                 yield pa.RecordBatch.from_arrays(columns, ["row", "key", "ids", "terms"])
 
-    kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return map_batches(rows, run, f"row bigint, key {kind}, ids binary, terms array<int>")
+    return map_batches(rows, run, f"row bigint, key {docs.schema[key].dataType.simpleString()}, ids binary, terms binary")
+
+
+def flat_values(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a column of packed arrays, one after the other, and where each row ends."""
+    if not len(column):
+        return np.zeros(0, kind), np.zeros(0, np.int64)
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].view(kind), (offsets[1:] - offsets[0]) // kind.itemsize
+
+
+def document_frequencies(encoded: DataFrame, kind: np.dtype) -> np.ndarray:
+    """In how many documents each id occurs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(0, np.int64)
+        for batch in batches:
+            more = np.bincount(flat_values(batch.column(0), kind)[0], minlength=len(found))
+            more[: len(found)] += found
+            found = more
+        terms = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(found[terms])], ["term", "n"])
+
+    # Bounded by the tokenizer's vocabulary.
+    found = map_batches(encoded.select("terms"), run, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(int(found["term"].max()) + 1 if len(found) else 1)
+    frequency[found["term"]] = found["n"]
+    return frequency
 
 
 def bm25(idf: np.ndarray, counts: np.ndarray, length: np.ndarray | int, mean_length: float) -> np.ndarray:
     return idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / mean_length))
 
 
-def pivot_weights(encoded: DataFrame, idf: np.ndarray, mean_length: float) -> np.ndarray:
+def pivot_weights(encoded: DataFrame, kind: np.dtype, idf: np.ndarray, mean_length: float) -> np.ndarray:
     """Unit BM25 vectors of PIVOTS documents, by term and pivot; pivots alike stand side by side."""
-    rows = encoded.filter(F.size("terms") > 1).select("row").orderBy(F.xxhash64("row"), "row").limit(PIVOTS).collect()
+    rows = encoded.filter(F.length("terms") > kind.itemsize).select("row").orderBy(F.xxhash64("row"), "row").limit(PIVOTS).collect()
     drawn = encoded.filter(F.col("row").isin([r["row"] for r in rows])).select("row", "ids").collect()
     weights = np.zeros((len(idf), PIVOTS), np.float32)
     for i, row in enumerate(sorted(drawn, key=lambda r: r["row"])):
-        terms, counts = np.unique(np.frombuffer(row["ids"], "<u4"), return_counts=True)
+        terms, counts = np.unique(np.frombuffer(row["ids"], kind), return_counts=True)
         weights[terms, i] = bm25(idf[terms], counts, counts.sum(), mean_length)
     weights /= np.maximum(np.linalg.norm(weights, axis=0), 1e-9)
     alike = weights.T @ weights
@@ -93,11 +121,11 @@ def pivot_weights(encoded: DataFrame, idf: np.ndarray, mean_length: float) -> np
     return weights[:, chain]
 
 
-def deal(encoded: DataFrame, idf: np.ndarray, mean_length: float, n_docs: int, shards: int) -> DataFrame:
+def deal(encoded: DataFrame, kind: np.dtype, idf: np.ndarray, mean_length: float, n_docs: int, shards: int) -> DataFrame:
     """``encoded`` with the shard of each document."""
     if shards == 1:
         return encoded.withColumn("shard", F.lit(0).cast("bigint"))
-    weights = pivot_weights(encoded, idf, mean_length)
+    weights = pivot_weights(encoded, kind, idf, mean_length)
     # Most terms are in no pivot and add nothing; the rows of the others fit a processor's cache.
     told = weights.any(axis=1)
     pivots = encoded.sparkSession.sparkContext.broadcast((np.where(told, np.cumsum(told) - 1, -1), weights[told]))
@@ -105,7 +133,8 @@ def deal(encoded: DataFrame, idf: np.ndarray, mean_length: float, n_docs: int, s
     @F.arrow_udf("bigint")
     def place(terms: pa.Array, spread: pa.Array) -> pa.Array:
         row_of, rows = pivots.value
-        flat, ends = row_of[terms.flatten().to_numpy()], np.cumsum(terms.value_lengths().to_numpy())
+        flat, ends = flat_values(terms, kind)
+        flat = row_of[flat]
         used = flat >= 0
         flat, ends = flat[used], np.r_[0, np.cumsum(used)][ends]
         likeness = np.array([rows[x].sum(axis=0) for x in np.split(flat, ends[:-1])])
@@ -142,14 +171,17 @@ class Index:
         self.n = len(sizes)
         self.docs, self.weights = doc[order], weight[order]
         self.sizes = np.bincount(terms, minlength=len(idf))
-        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.ends = np.cumsum(self.sizes)
         self.terms, self.firsts = terms, np.searchsorted(doc, np.arange(self.n + 1))
 
     def scores(self, seed: int) -> np.ndarray:
         """The score of every document of the shard for the terms of one."""
         terms = self.terms[self.firsts[seed] : self.firsts[seed + 1]]
-        at = ragged(self.starts[terms], self.sizes[terms])
-        return np.bincount(self.docs[at], self.weights[at], minlength=self.n)
+        if not len(terms):
+            return np.zeros(self.n)
+        runs = [slice(end - size, end) for end, size in zip(self.ends[terms].tolist(), self.sizes[terms].tolist())]
+        docs, weights = (np.concatenate([x[r] for r in runs]) for x in (self.docs, self.weights))
+        return np.bincount(docs, weights, minlength=self.n)
 
 
 def fill_windows(lengths: np.ndarray, index: Index, window: int) -> list[tuple[int, int, int, int, int]]:
@@ -187,24 +219,23 @@ def fill_windows(lengths: np.ndarray, index: Index, window: int) -> list[tuple[i
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
     """One row per piece: its document's key, start, length and ids (little-endian unsigned 32-bit),
     the document's tokens, the sequence and the piece's offset in it."""
-    encoded = store(encode_terms(docs, tokenizer_path, end_id, key, text), "packing-tokens", compression="zstd")
-    n_docs, tokens = encoded.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("ids")) / 4, F.lit(0))).first()
-    # Bounded by the tokenizer's vocabulary.
-    found = encoded.select(F.explode("terms").alias("term")).groupBy("term").count().toPandas()
-    frequency = np.zeros(int(found["term"].max()) + 1 if len(found) else 1)
-    frequency[found["term"]] = found["count"]
+    # Narrow ids leave half as much to compress, shuffle and store.
+    kind = np.dtype("<u2" if max(largest_id(tokenizer_path), end_id) < 1 << 16 else "<u4")
+    encoded = store(encode_terms(docs, tokenizer_path, end_id, key, text, kind), "packing-tokens", compression="zstd")
+    n_docs, tokens = encoded.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("ids")) / kind.itemsize, F.lit(0))).first()
+    frequency = document_frequencies(encoded, kind)
     idf = np.maximum(0, np.log((n_docs - frequency + 0.5) / (frequency + 0.5)))
     mean_length = tokens / max(n_docs, 1)
     shards = max(1, round(tokens / SHARD_TOKENS))
 
     def fill(shard: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by("row").combine_chunks()
-        data = [np.frombuffer(x.as_buffer(), "<u4") for x in table["ids"]]
+        data = [np.frombuffer(x.as_buffer(), kind) for x in table["ids"]]
         lengths = np.array([len(x) for x in data])
         terms, counts, sizes = count_terms(np.concatenate(data), lengths)
         pieces = np.array(fill_windows(lengths, Index(terms, counts, sizes, lengths, idf, mean_length), window))
         doc, start, length, sequence, offset = pieces.T
-        ids = np.concatenate([data[d][s : s + n] for d, s, n in zip(doc, start, length)])
+        ids = np.concatenate([data[d][s : s + n] for d, s, n in zip(doc, start, length)]).astype("<u4")
         columns = [
             table["key"].take(pa.array(doc)), pa.array(start), pa.array(length), binary_array(ids, 4 * length),
             pa.array(lengths[doc]), pa.array((shard[0].as_py() << 32) + sequence), pa.array(offset),
@@ -213,5 +244,5 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_id",
 
     ship_package(docs.sparkSession)
     schema = PIECES.format(kind=docs.schema[key].dataType.simpleString())
-    dealt = deal(encoded, idf, mean_length, n_docs, shards).select("shard", "row", "key", "ids")
+    dealt = deal(encoded, kind, idf, mean_length, n_docs, shards).select("shard", "row", "key", "ids")
     return dealt.groupBy("shard").applyInArrow(fill, schema).withColumnRenamed("key", key)

@@ -48,7 +48,7 @@ class WordTable:
     def encode_column(self, words: pa.Array, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The same for texts given as one column of words and the number of words of each text.
 
-        Arrow numbers the words, so each distinct one is looked up once.
+        Arrow numbers the words, so each distinct one is looked up once, and copies the ids of each.
         """
         if len(self.number) > self.most:
             self._keep_frequent()
@@ -59,7 +59,13 @@ class WordTable:
         if len(missing):
             at[missing] = np.arange(len(self.number), len(self.number) + len(missing))
             self._add([distinct[i] for i in missing.tolist()])
-        return self._ids(at[coded.indices.to_numpy()], sizes)
+        self.met[at] += np.bincount(coded.indices.to_numpy(), minlength=len(at))
+        lengths = self.lengths[at]
+        offsets = np.r_[0, np.cumsum(lengths)] * self.ids.itemsize
+        each = pa.py_buffer(self.ids[ragged(self.starts[at], lengths)])
+        _, ends, ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(offsets), each]).take(coded.indices).buffers()
+        ends = np.frombuffer(ends, np.int64)[np.r_[0, np.cumsum(sizes)]] // self.ids.itemsize
+        return np.frombuffer(ids or b"", self.ids.dtype, ends[-1]), np.diff(ends)
 
     def _ids(self, at: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         self.met += np.bincount(at, minlength=len(self.met))
@@ -95,6 +101,13 @@ def with_room(values: np.ndarray, size: int) -> np.ndarray:
     return np.concatenate([values, np.zeros(size + size // 2 - len(values), values.dtype)])
 
 
+def largest_id(path: str) -> int:
+    """The largest id of a tokenizers file."""
+    from tokenizers import Tokenizer
+
+    return max(Tokenizer.from_file(path).get_vocab().values())
+
+
 @functools.lru_cache(maxsize=1)
 def tokenizer_words(path: str) -> WordTable:
     """The word table of a tokenizers file whose merges stay between spaces and line feeds, as they

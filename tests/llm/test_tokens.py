@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -105,6 +106,17 @@ def test_packed_windows_hold_every_token_once(spark):
     assert packing.pack(documents(spark).limit(0), WORDS, end_id=2).count() == 0
 
 
+def test_stored_ids_take_no_more_bytes_than_they_need(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    for end, width in ((2, 2), (70_000, 4)):
+        earlier = set(root.rglob("part-*.parquet"))
+        rows = packing.pack(documents(spark), WORDS, end_id=end).collect()
+        stored = spark.read.parquet(*{str(f.parent) for f in set(root.rglob("part-*.parquet")) - earlier})
+        assert {r.key: len(r.ids) for r in stored.collect()} == {r.doc_id: width * r.doc_tokens for r in rows}
+        ids = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows if r.length == r.doc_tokens}
+        assert ids and all(x == ids_of(TEXTS[i], end) for i, x in ids.items())
+
+
 def test_documents_alike_share_windows_in_a_corpus_of_many_shards(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_TOKENS", 4000)
     draw = random.Random(6)
