@@ -7,6 +7,8 @@ import random
 import zlib
 from pathlib import Path
 
+import pyarrow as pa
+
 import corpus_pipeline
 from jobsignal.llm import lm_scoring
 
@@ -32,6 +34,16 @@ def test_scores(spark):
     assert rows[202].bits_per_byte > 2 * unseen[0].bits_per_byte
 
 
+def test_arrow_parts_words_as_bytes_are_split():
+    draw = random.Random(4)
+    # Made up for the test: random runs of letters and white space.
+    texts = [None, "", " ", *("".join(draw.choices("aBÉ. \t\n\x0b\x0c\r\x1c\x85\xa0", k=draw.randint(0, 30))) for _ in range(2000))]
+    words, lengths = lm_scoring.split_words(pa.array(texts))
+    want = [[*(t or "").replace("B", "b").encode().split(), b""] for t in texts]
+    assert words.cast(pa.binary()).to_pylist() == [w for x in want for w in x]
+    assert lengths.tolist() == list(map(len, want))
+
+
 def test_word_order_counts(spark):
     draw = random.Random(2)
     order = ["stone", "water", "window", "letter", "garden", "evening", "bridge", "candle"]
