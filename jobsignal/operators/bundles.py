skill_bundles: read the skill cells once and match frequent skills cheaply

Symptom: skill_bundles took 5440 JVM CPU seconds and 80 GC seconds per input GB, nearly all of it outside the counting of pairs and triples.
Evidence: Each of the three counts joined the feeds and split the skill cells anew, and every filter or explode on the sets computed them again; the array of all frequent skills was hashed four times per row.
Fix: The skill sets, and then those of frequent skills only, are stored once and read by every count. Frequent skills are kept by a membership test, and triples by joining the possible ones to the frequent pairs of a row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2037 -> 463 s, shuffle 1.53 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.36 GB, longest task 45 -> 13 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 10683 -> 1419 s, shuffle 9.10 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 2.15 GB, longest task 137 -> 32 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 2025 -> 437 s, shuffle 1.53 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.36 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -29,29 +29,25 @@ def skill_bundles(linked_skills: DataFrame, min_percent: int = MIN_PERCENT, min_
     Every skill of a row counts, once. ``share`` is the part of the rows with a skill that hold the
     whole bundle, ``lift`` that share over what independent skills would give.
     """
-    sets = linked_skills.select(F.array_sort(F.array_distinct(cell_tokens(F.col("job_skills")))).alias("items")).filter(F.size("items") > 0)
-    total = sets.agg(F.count(F.lit(1)).alias("n"))
-
-    def frequent(counts: DataFrame) -> DataFrame:
-        return counts.filter((F.col("row_count") >= min_rows) & (100 * F.col("row_count") >= min_percent * total.scalar()))
+    # A filter or an explode computes the expression it tests once more, so both kinds of sets are stored first.
+    all_skills = F.array_sort(F.array_distinct(cell_tokens(F.col("job_skills"))))
+    sets = stored(linked_skills.select(all_skills.alias("items")), "skill-sets").filter(F.size("items") > 0)
+    n = sets.count()
 
     def counted(rows: DataFrame, *parts: str) -> DataFrame:
-        return frequent(rows.groupBy(*parts).agg(F.count(F.lit(1)).alias("row_count")))
+        counts = rows.groupBy(*parts).agg(F.count(F.lit(1)).alias("row_count"))
+        return counts.filter((F.col("row_count") >= min_rows) & (100 * F.col("row_count") >= min_percent * n))
 
     singles = stored(counted(sets.select(F.explode("items").alias("a")), "a"), "frequent-skills")
-    # The order of the first array is kept.
-    rows = sets.select(F.array_intersect("items", singles.agg(F.collect_list("a")).scalar()).alias("items")).filter(F.size("items") > 1)
-    firsts = rows.select("items", F.posexplode("items").alias("i", "a"))
-    in_pairs = firsts.select("a", F.posexplode(_later("items", F.col("i"))).alias("j", "b"), _later("items", F.col("i")).alias("rest"))
+    names = [row["a"] for row in singles.select("a").collect()]
+    frequent = stored(sets.select(F.filter("items", lambda skill: skill.isin(names)).alias("items")), "frequent-skill-sets")
+    firsts = frequent.filter(F.size("items") > 1).select("items", F.posexplode("items").alias("i", "a"))
+    in_pairs = firsts.select("items", "a", F.explode(_later("items", F.col("i"))).alias("b"))
     pairs = stored(counted(in_pairs, "a", "b"), "frequent-pairs")
 
     ab, ac, bc = (pairs.select(F.col("a").alias(x), F.col("b").alias(y)) for x, y in ("ab", "ac", "bc"))
-    closed = ab.join(ac, "a").filter("b < c").join(bc, ["b", "c"])
-    thirds = stored(closed.groupBy("a", "b").agg(F.collect_list("c").alias("thirds")), "possible-triples")
-    in_triples = in_pairs.join(thirds, ["a", "b"]).select("a", "b", F.explode(F.array_intersect(_later("rest", F.col("j")), "thirds")).alias("c"))
-    triples = counted(in_triples, "a", "b", "c")
-
-    n = total.scalar()
+    possible = stored(ab.join(ac, "a").filter("b < c").join(bc, ["b", "c"]), "possible-triples")
+    triples = counted(in_pairs.join(possible, ["a", "b"]).filter(F.array_contains("items", F.col("c"))), "a", "b", "c")
 
     def rated(bundles: DataFrame, *parts: str) -> DataFrame:
         share, expected = F.col("row_count") / n, F.lit(1.0)

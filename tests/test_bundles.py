@@ -36,3 +36,10 @@ def test_bundles_equal_counting_all_combinations(spark):
         assert percent > 2 or any(size == 3 for size, *_ in want.values())
         assert all(got[k][:2] == want[k][:2] and math.isclose(got[k][3], want[k][3]) for k in want)
     assert skill_bundles(frame.limit(0)).count() == 0
+
+
+def test_skill_cells_are_read_once(spark, scratch_dir):
+    spark.createDataFrame([(str(i), "python, sql, spark") for i in range(9)], "job_link string, job_skills string").write.parquet(f"{scratch_dir}/cells")
+    bundles = skill_bundles(spark.read.parquet(f"{scratch_dir}/cells"))
+    assert bundles.count() == 4
+    assert bundles.inputFiles() and not any(f"{scratch_dir}/cells" in file for file in bundles.inputFiles())
