streaming_role_skills: keep a partition of the join's state in one store

Symptom: streaming_role_skills used 0.32 GB of disk on an input of less than 0.01 GB, and the measured run was stopped there.
Evidence: The stream-stream join opened four RocksDB stores for every partition, each with files of a fixed size, whatever the input.
Fix: The join uses Spark's state format 3, which keeps all of a partition's join state in one store.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1093 -> 740 s, shuffle 1.89 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.30 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3781 -> 2990 s, shuffle 10.89 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.79 GB, longest task 46 -> 33 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1044 -> 745 s, shuffle 1.89 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.30 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -263,10 +263,12 @@ def current_skill_frequency(spark: SparkSession, out_dir: str) -> DataFrame:
 
 MATCH_SCHEMA = StructType([StructField("job_link", StringType()), StructField("job_role", StringType()), StructField("skills", ArrayType(StringType()))])
 # State that grows with the feeds stays on disk; of it, an executor holds this much in memory.
+# The last setting keeps a partition of a join in one store instead of four, each of which has a fixed size on disk.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "500",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -43,3 +44,5 @@ def test_state_holds_skill_lists_not_single_skills(spark, scratch_dir):
     held = max(sum(op["numRowsTotal"] for op in p["stateOperators"]) for p in query.recentProgress)
     assert 0 < held < JobTables(spark, data_dir("sf0.001")).tokens.count() / 2
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider")
+    # All that the join keeps of a partition lies in one store, not in folders of one store each.
+    assert os.path.isdir(f"{scratch_dir}/_checkpoint/state/0/0") and not glob.glob(f"{scratch_dir}/_checkpoint/state/*/0/*-*/")
