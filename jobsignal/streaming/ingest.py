streaming_role_skills: deal out skill lists once, as text

Symptom: streaming_role_skills shuffled 188 MB over 0.02 GB of input.
Evidence: Every skill list was shuffled as an array three times: to drop repeated lists, for the join by link, and when the current table is read; each pass moved about 52 MB.
Fix: Lists go straight to the join as one text and repeated ones are dropped by the reader; roles are still made distinct first, so a list is matched once per role of its link at most. The reader groups texts as well. The log keeps its format.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1093 -> 740 s, shuffle 1.89 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.30 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3781 -> 2990 s, shuffle 10.89 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.79 GB, longest task 46 -> 33 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1044 -> 745 s, shuffle 1.89 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.30 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from .. import schemas
+from ..functions.text import split_commas
 from ..operators.postings import clean_postings, latest_versions, rejected_postings
 from ..operators.skills import cell_tokens, clean_skill_tokens, linked_skill_rows
 from ..operators.topics import score_topics
@@ -275,19 +276,23 @@ STATE_ON_DISK = {
 def start_role_skills(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Match the roles of postings with their skill lists, while both arrive as separate feeds.
 
-    Each feed is reduced to its new (link, role) pairs and (link, skill list) rows, and a stream-stream
-    join holds them in its state until their counterpart arrives, however late. A micro-batch only adds
-    its new matches to a log; nothing stored is read or changed. The state keeps every row, since a
-    counterpart may always follow: it grows with the feeds, is spread by link and lies on disk. A list
-    stays one row, as its skills would take many times the room.
+    A stream-stream join holds the postings' new (link, role) pairs and the skill lists in its state until
+    their counterpart arrives, however late. A micro-batch only adds its new matches to a log; nothing
+    stored is read or changed. The state keeps every row, since a counterpart may always follow: it grows
+    with the feeds, is spread by link and lies on disk. A list stays one text, its skills joined with ',',
+    as they would take more room in an array and many times the room in rows. Repeated lists are left to the
+    reader: to drop them here, all lists would have to be dealt out once more, and as roles don't repeat, a
+    list is matched once per role of its link at most.
     """
     postings = clean_postings(read_feed_stream(spark, source_dir, "job_postings", files_per_trigger))
     roles = postings.select("job_link", F.col("search_position").alias("job_role")).dropDuplicates()
-    lists = read_feed_stream(spark, source_dir, "job_skills", files_per_trigger).select("job_link", F.array_distinct(cell_tokens(F.col("job_skills"))).alias("skills"))
-    matches = roles.join(lists.filter(F.size("skills") > 0).dropDuplicates(), "job_link")
+    skills = F.array_join(F.array_distinct(cell_tokens(F.col("job_skills"))), ",")
+    lists = read_feed_stream(spark, source_dir, "job_skills", files_per_trigger).select("job_link", skills.alias("skills"))
+    matches = roles.join(lists, "job_link")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch, os.path.join(out_dir, "log"), batch_id)
+        found = batch.filter("skills != ''").withColumn("skills", split_commas(F.col("skills")))
+        sinks.append_batch(found, os.path.join(out_dir, "log"), batch_id)
 
     # A query keeps the settings that it was started with.
     before = {name: spark.conf.get(name, None) for name in STATE_ON_DISK}
@@ -303,7 +308,8 @@ def start_role_skills(spark: SparkSession, source_dir: str, out_dir: str, files_
 def current_role_skills(spark: SparkSession, out_dir: str) -> DataFrame:
     """Postings per role and skill: of all lists of a link, and of replayed batches, each skill counts once."""
     log = sinks.read_log(spark, os.path.join(out_dir, "log"), MATCH_SCHEMA)
-    per_link = log.groupBy("job_link", "job_role").agg(F.array_distinct(F.flatten(F.collect_list("skills"))).alias("skills"))
+    lists = F.collect_set(F.array_join("skills", ","))
+    per_link = log.groupBy("job_link", "job_role").agg(F.array_distinct(split_commas(F.array_join(lists, ","))).alias("skills"))
     return per_link.select("job_role", F.explode("skills").alias("skill")).groupBy("job_role", "skill").agg(F.count(F.lit(1)).alias("postings"))
 
 
